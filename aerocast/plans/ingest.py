@@ -190,13 +190,23 @@ def distance_weighted_traffic(readings: DataFrame, sensors: DataFrame, stations:
     concentrator sensor's many rows) and only those sums meet the pairs.
     An all-null group sums to 0.0.
     """
-    traffic = clean_traffic(readings, sensors, since).where(F.col("id").isNotNull())
-    per_sensor = traffic.groupBy("id", "fecha").agg(
+    traffic = clean_traffic(readings, sensors, since)
+    pairs = station_sensor_pairs(stations, sensors)
+    return weighted_traffic(pairs, traffic, decay)
+
+
+def weighted_traffic(pairs: DataFrame, traffic: DataFrame, decay: float = 150.0) -> DataFrame:
+    """``Σ value·exp(-dist_m/decay)`` per station and hour from pairs and cleaned readings.
+
+    Only pairs inside the 300 m band count; readings with a null id are
+    ignored.  An all-null group sums to 0.0.
+    """
+    per_sensor = traffic.where(F.col("id").isNotNull()).groupBy("id", "fecha").agg(
         *[F.sum(c).alias(f"__s_{c}") for c in TRAFFIC_VALUES]
     )
-    pairs = (station_sensor_pairs(stations, sensors).where(F.col("buffer_300"))
-             .select("estacion", F.col("id").alias("__pid"), F.exp(-F.col("dist_m") / decay).alias("__w")))
-    joined = pairs.join(per_sensor, F.col("__pid") == per_sensor["id"], "inner")
+    inside = (pairs.where(F.col("buffer_300"))
+              .select("estacion", F.col("id").alias("__pid"), F.exp(-F.col("dist_m") / decay).alias("__w")))
+    joined = inside.join(per_sensor, F.col("__pid") == per_sensor["id"], "inner")
     return joined.groupBy("estacion", "fecha").agg(*[
         F.coalesce(F.sum(F.col(f"__s_{c}") * F.col("__w")), F.lit(0.0)).alias(f"{c}_w")
         for c in TRAFFIC_VALUES
