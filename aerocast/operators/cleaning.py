@@ -40,6 +40,26 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str = "snapshot")
     return df.join(newest, cond, "left_semi")
 
 
+def current_day_records(records: DataFrame, key: Sequence[str] = DAY_KEY,
+                        order_col: str = "snapshot") -> DataFrame:
+    """One record per day key: the newest delivery's.
+
+    Exact copies count once.  If differing records share the newest
+    snapshot, the one whose hourly value and flag texts compare smallest
+    (nulls first, ``h01`` first, then the remaining fields) wins, so the
+    choice never depends on file order or partitioning.  Both steps are
+    combining aggregates plus a semi-join.
+    """
+    from aerocast.sources.tables import WIDE_FIELDS
+
+    newest = keep_latest(records, key, order_col)
+    present = {c.lower(): c for c in records.columns}
+    wide = [present[f] for f in WIDE_FIELDS if f in present]
+    rest = [c for c in records.columns if c not in key and c not in wide]
+    best = newest.groupBy(*key).agg(F.min(F.struct(*[F.col(c) for c in wide + rest])).alias("__b"))
+    return best.select(*key, *[F.col(f"__b.{c}").alias(c) for c in wide + rest]).select(*records.columns)
+
+
 def filter_valid_readings(df: DataFrame, flag_col: str = "validacion") -> DataFrame:
     """Keep hourly rows whose flag is exactly ``V`` (``v``, `` V``, empty and null drop)."""
     return df.where(F.col(flag_col) == "V")

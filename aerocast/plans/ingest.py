@@ -23,7 +23,7 @@ from aerocast.functions.timefmt import (
     as_timestamp, calendar_columns, floor_feed_time, months_before, to_datetime,
 )
 from aerocast.operators.cleaning import (
-    AIR_CODE_TYPES, DAY_KEY, WEATHER_VALUES, coarse_day_filter, drop_incomplete,
+    AIR_CODE_TYPES, DAY_KEY, WEATHER_VALUES, coarse_day_filter, current_day_records, drop_incomplete,
     filter_equipped_stations, filter_valid_readings, hourly_readings, keep_latest,
     typed_codes, weather_records,
 )
@@ -66,8 +66,8 @@ def _cut_hours(rows: DataFrame, cutoff: dt.datetime | None, col: str = "timestam
 
 
 def newest_day_records(records: DataFrame) -> DataFrame:
-    """The rows of the newest snapshot of each station, magnitude and day; copies once."""
-    return keep_latest(records, DAY_KEY).dropDuplicates()
+    """The current record of each station, magnitude and day (see :func:`current_day_records`)."""
+    return current_day_records(records, DAY_KEY)
 
 
 def air_hours(measurements: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
@@ -153,7 +153,9 @@ def clean_traffic(readings: DataFrame, sensors: DataFrame, since: dt.datetime |
     r = readings.withColumn("fecha", floor_feed_time("fecha_hora"))
     if since is not None:
         r = r.where(F.col("fecha") >= as_timestamp(since))
-    newest = keep_latest(r, ["idelem", "fecha"]).dropDuplicates()
+    # De-duplicate first: both sides of the newest-document semi-join then
+    # read the same (reused) exchange instead of scanning and parsing twice.
+    newest = keep_latest(r.dropDuplicates(), ["idelem", "fecha"])
     cat = sensor_points(sensors)
     joined = newest.join(cat, newest["idelem"] == cat["id"], "left")
     return joined.select("id", "cod_cent", "fecha",
@@ -161,16 +163,36 @@ def clean_traffic(readings: DataFrame, sensors: DataFrame, since: dt.datetime |
                          "longitud", "latitud", "st_x", "st_y")
 
 
-def sensor_hourly_traffic(readings: DataFrame) -> DataFrame:
-    """Per sensor and hour: the newest covering document's row count and mean values."""
-    r = (readings.withColumn("fecha", floor_feed_time("fecha_hora"))
-         .where(F.col("idelem").isNotNull() & F.col("fecha").isNotNull()))
-    newest = keep_latest(r, ["idelem", "fecha"]).dropDuplicates()
-    return newest.groupBy("idelem", "fecha").agg(
-        F.max("snapshot").alias("snapshot"),
+def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+    """Per sensor and hour, the newest covering document's row count and value sums.
+
+    Returns ``idelem, fecha, snapshot, readings`` and, for each traffic value,
+    ``sum_<value>`` and ``n_<value>`` (count of readable values).  Exact
+    duplicate rows count once.  Every step is a combining aggregate: rows
+    are folded per document map-side, then the newest document of each
+    sensor-hour is picked with a ``max`` over ``(snapshot, sums)``, so a
+    sensor repeated many times per document never meets itself in one task.
+    """
+    r = readings.withColumn("fecha", floor_feed_time("fecha_hora"))
+    r = r.where(F.col("idelem").isNotNull() & F.col("fecha").isNotNull())
+    if since is not None:
+        r = r.where(F.col("fecha") >= as_timestamp(since))
+    per_doc = r.dropDuplicates().groupBy("idelem", "fecha", "snapshot").agg(
         F.count(F.lit(1)).alias("readings"),
-        *[F.avg(parse_reading(c)).alias(c) for c in TRAFFIC_VALUES],
+        *[F.sum(parse_reading(c)).alias(f"sum_{c}") for c in TRAFFIC_VALUES],
+        *[F.count(parse_reading(c)).alias(f"n_{c}") for c in TRAFFIC_VALUES],
     )
+    stats = ["readings", *[f"sum_{c}" for c in TRAFFIC_VALUES], *[f"n_{c}" for c in TRAFFIC_VALUES]]
+    best = per_doc.groupBy("idelem", "fecha").agg(F.max(F.struct("snapshot", *stats)).alias("__b"))
+    return best.select("idelem", "fecha", *[F.col(f"__b.{c}").alias(c) for c in ["snapshot", *stats]])
+
+
+def sensor_hourly_traffic(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour: the newest covering document's row count and mean values."""
+    sums = newest_document_sums(readings)
+    return sums.select("idelem", "fecha", "snapshot", "readings", *[
+        (F.col(f"sum_{c}") / F.col(f"n_{c}")).alias(c) for c in TRAFFIC_VALUES
+    ])
 
 
 def join_readings_to_pairs(pairs: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -190,9 +212,9 @@ def distance_weighted_traffic(readings: DataFrame, sensors: DataFrame, stations:
     concentrator sensor's many rows) and only those sums meet the pairs.
     An all-null group sums to 0.0.
     """
-    traffic = clean_traffic(readings, sensors, since)
-    pairs = station_sensor_pairs(stations, sensors)
-    return weighted_traffic(pairs, traffic, decay)
+    sums = newest_document_sums(readings, since).select(
+        F.col("idelem").alias("id"), "fecha", *[F.col(f"sum_{c}").alias(f"__s_{c}") for c in TRAFFIC_VALUES])
+    return _weighted_sums(station_sensor_pairs(stations, sensors), sums, decay)
 
 
 def weighted_traffic(pairs: DataFrame, traffic: DataFrame, decay: float = 150.0) -> DataFrame:
@@ -204,6 +226,10 @@ def weighted_traffic(pairs: DataFrame, traffic: DataFrame, decay: float = 150.0)
     per_sensor = traffic.where(F.col("id").isNotNull()).groupBy("id", "fecha").agg(
         *[F.sum(c).alias(f"__s_{c}") for c in TRAFFIC_VALUES]
     )
+    return _weighted_sums(pairs, per_sensor, decay)
+
+
+def _weighted_sums(pairs: DataFrame, per_sensor: DataFrame, decay: float) -> DataFrame:
     inside = (pairs.where(F.col("buffer_300"))
               .select("estacion", F.col("id").alias("__pid"), F.exp(-F.col("dist_m") / decay).alias("__w")))
     joined = inside.join(per_sensor, F.col("__pid") == per_sensor["id"], "inner")

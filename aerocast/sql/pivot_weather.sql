@@ -1,6 +1,7 @@
 WITH recs AS (
   SELECT snapshot, CASE WHEN regexp_full_match(trim(r.estacion, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.estacion, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS BIGINT) END AS estacion, CASE WHEN regexp_full_match(trim(r.magnitud, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.magnitud, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END AS magnitud,
          CASE WHEN regexp_full_match(trim(r.ano, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.ano, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END AS ano, CASE WHEN regexp_full_match(trim(r.mes, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.mes, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END AS mes, CASE WHEN regexp_full_match(trim(r.dia, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+') THEN TRY_CAST(trim(r.dia, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS INTEGER) END AS dia,
+         r.h01, r.h02, r.h03, r.h04, r.h05, r.h06, r.h07, r.h08, r.h09, r.h10, r.h11, r.h12, r.h13, r.h14, r.h15, r.h16, r.h17, r.h18, r.h19, r.h20, r.h21, r.h22, r.h23, r.h24, r.v01, r.v02, r.v03, r.v04, r.v05, r.v06, r.v07, r.v08, r.v09, r.v10, r.v11, r.v12, r.v13, r.v14, r.v15, r.v16, r.v17, r.v18, r.v19, r.v20, r.v21, r.v22, r.v23, r.v24,
          [r.h01, r.h02, r.h03, r.h04, r.h05, r.h06, r.h07, r.h08, r.h09, r.h10, r.h11, r.h12, r.h13, r.h14, r.h15, r.h16, r.h17, r.h18, r.h19, r.h20, r.h21, r.h22, r.h23, r.h24] AS hv,
          [r.v01, r.v02, r.v03, r.v04, r.v05, r.v06, r.v07, r.v08, r.v09, r.v10, r.v11, r.v12, r.v13, r.v14, r.v15, r.v16, r.v17, r.v18, r.v19, r.v20, r.v21, r.v22, r.v23, r.v24] AS fv
   FROM (SELECT snapshot, unnest(records) AS r FROM weather_feed)
@@ -8,9 +9,11 @@ WITH recs AS (
   SELECT * FROM recs
   WHERE estacion IS NOT NULL AND magnitud IS NOT NULL AND ano IS NOT NULL AND mes IS NOT NULL AND dia IS NOT NULL
 ), newest AS (
-  SELECT * FROM keyed k
-  WHERE snapshot = (SELECT max(snapshot) FROM keyed k2 WHERE k2.estacion = k.estacion AND k2.magnitud = k.magnitud
-                    AND k2.ano = k.ano AND k2.mes = k.mes AND k2.dia = k.dia)
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY estacion, magnitud, ano, mes, dia
+                                 ORDER BY snapshot DESC, h01 ASC NULLS FIRST, h02 ASC NULLS FIRST, h03 ASC NULLS FIRST, h04 ASC NULLS FIRST, h05 ASC NULLS FIRST, h06 ASC NULLS FIRST, h07 ASC NULLS FIRST, h08 ASC NULLS FIRST, h09 ASC NULLS FIRST, h10 ASC NULLS FIRST, h11 ASC NULLS FIRST, h12 ASC NULLS FIRST, h13 ASC NULLS FIRST, h14 ASC NULLS FIRST, h15 ASC NULLS FIRST, h16 ASC NULLS FIRST, h17 ASC NULLS FIRST, h18 ASC NULLS FIRST, h19 ASC NULLS FIRST, h20 ASC NULLS FIRST, h21 ASC NULLS FIRST, h22 ASC NULLS FIRST, h23 ASC NULLS FIRST, h24 ASC NULLS FIRST, v01 ASC NULLS FIRST, v02 ASC NULLS FIRST, v03 ASC NULLS FIRST, v04 ASC NULLS FIRST, v05 ASC NULLS FIRST, v06 ASC NULLS FIRST, v07 ASC NULLS FIRST, v08 ASC NULLS FIRST, v09 ASC NULLS FIRST, v10 ASC NULLS FIRST, v11 ASC NULLS FIRST, v12 ASC NULLS FIRST, v13 ASC NULLS FIRST, v14 ASC NULLS FIRST, v15 ASC NULLS FIRST, v16 ASC NULLS FIRST, v17 ASC NULLS FIRST, v18 ASC NULLS FIRST, v19 ASC NULLS FIRST, v20 ASC NULLS FIRST, v21 ASC NULLS FIRST, v22 ASC NULLS FIRST, v23 ASC NULLS FIRST, v24 ASC NULLS FIRST) AS rk
+    FROM keyed
+  ) WHERE rk = 1
 ), hours AS (
   SELECT estacion, magnitud, CAST(TRY_CAST(printf('%04d-%02d-%02d', ano, mes, dia) AS DATE) AS TIMESTAMP) + to_hours(h.hora) AS "timestamp",
          list_extract(hv, h.hora) AS valor_text, list_extract(fv, h.hora) AS validacion
