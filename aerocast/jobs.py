@@ -552,3 +552,10 @@ def merge_air_revisions(spark, data_dir) -> DataFrame:
     target = run_dir(spark, "air_current")
     current = sinks.merge_air_revisions(None, air, target, AIR_COLUMNS)
     return sinks.merge_air_revisions(current, air, target, AIR_COLUMNS)
+
+
+def reading_completeness(spark, data_dir) -> DataFrame:
+    """Per station, magnitude and day: valid, usable and negative hours of the current record."""
+    from aerocast.operators.quality import reading_completeness as completeness
+
+    return completeness(_tables(spark, data_dir).air_measurements)

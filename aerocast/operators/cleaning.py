@@ -203,5 +203,7 @@ def coarse_day_filter(df: DataFrame, cutoff_day, year_col="ano", month_col="mes"
     first = cutoff_day - dt.timedelta(days=1)
     start = F.try_make_timestamp_ntz(F.col(year_col), F.col(month_col), F.col(day_col),
                                      F.lit(0), F.lit(0), F.lit(0))
-    return df.where((F.col(year_col) >= first.year) & (start >= as_timestamp(
-        dt.datetime(first.year, first.month, first.day))))
+    # Year and month bounds are plain comparisons, so they reach the scan.
+    year, month = F.col(year_col), F.col(month_col)
+    coarse = (year > first.year) | ((year == first.year) & (month >= first.month))
+    return df.where(coarse & (start >= as_timestamp(dt.datetime(first.year, first.month, first.day))))
