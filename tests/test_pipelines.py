@@ -71,3 +71,26 @@ def test_history_keeps_every_clean_air_row_in_the_cut(spark, small_dir):
     live = ingest.clean_air(t.air_measurements, t.air_stations, AS_OF, None)
     assert live.select("estacion", "magnitud", "timestamp").distinct().count() == live.count()
     assert cleaning.drop_incomplete(hist).count() < hist.count()
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_spatial_and_hourly_plans_use_hash_joins_only(spark, small_dir):
+    t = Tables(spark, small_dir)
+    for df in (spatial.station_sensor_pairs(t.air_stations, t.traffic_sensors), ingest.hourly_dataset(t, AS_OF)):
+        plan = _plan(df)
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_time_cuts_reach_the_scan(spark, small_dir):
+    t = Tables(spark, small_dir)
+    plan = _plan(ingest.clean_air(t.air_measurements, t.air_stations, AS_OF))
+    assert "GreaterThanOrEqual(ano,2025)" in plan
