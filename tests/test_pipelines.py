@@ -93,4 +93,4 @@ def test_spatial_and_hourly_plans_use_hash_joins_only(spark, small_dir):
 def test_time_cuts_reach_the_scan(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = _plan(ingest.clean_air(t.air_measurements, t.air_stations, AS_OF))
-    assert "GreaterThanOrEqual(ano,2025)" in plan
+    assert "Or(GreaterThan(ano,2025),And(EqualTo(ano,2025),GreaterThanOrEqual(mes,12)))" in plan
