@@ -298,3 +298,16 @@ def test_equipped_stations_need_exact_flags(spark):
 
 def test_wide_fields_cover_24_hours():
     assert len(WIDE_FIELDS) == 48
+
+
+def test_current_record_tie_break_is_deterministic(spark):
+    rows = [wide_row("20250703_010000", 1, 12, 2025, 7, 1, ["9"], ["V"]),
+            wide_row("20250703_010000", 1, 12, 2025, 7, 1, ["10"], ["V"]),
+            wide_row("20250703_010000", 1, 12, 2025, 7, 1, [None], ["V"]),
+            wide_row("20250702_010000", 1, 12, 2025, 7, 1, ["1"], ["V"])]
+    df = spark.createDataFrame(rows, AIR_MEASUREMENTS)
+    for parts in (1, 3):
+        got = cleaning.current_day_records(df.repartition(parts)).collect()
+        assert len(got) == 1 and got[0]["snapshot"] == "20250703_010000" and got[0]["h01"] is None
+    no_null = df.where(F.col("h01").isNotNull())
+    assert cleaning.current_day_records(no_null).collect()[0]["h01"] == "10"
