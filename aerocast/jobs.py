@@ -5,7 +5,7 @@ the landed tables as ``{name}.parquet``, and returns a DataFrame.  Jobs
 that publish tables write them under a fresh folder inside the cluster's
 shared checkpoint folder and return what they wrote, read back.
 
-The default reference time is ``2026-01-01 00:00:00``; every time cut is
+The default as-of time is ``2026-01-01 00:00:00``; every time cut is
 taken from an explicit ``as_of`` rather than the wall clock.
 """
 

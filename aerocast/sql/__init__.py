@@ -1,4 +1,4 @@
-"""Reference SQL, one file per report, stating in plain SQL what the report returns.
+"""Check SQL: one file per report, stating in plain SQL what the report returns.
 
 The files are written for DuckDB over the landed tables registered as views
 under their table names; the test suite runs them and compares their rows
@@ -11,10 +11,10 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Names of the reports that have a reference SQL file."""
+    """Names of the reports that have a check SQL file."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    """The reference SQL text of one report."""
+    """The check SQL text of one report."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

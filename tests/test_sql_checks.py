@@ -1,4 +1,4 @@
-"""Each report with a reference SQL file returns exactly the rows DuckDB computes."""
+"""Each report with a check SQL file returns exactly the rows DuckDB computes for it."""
 
 from __future__ import annotations
 
@@ -14,6 +14,6 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_report_matches_reference_sql(spark, small_dir, con, name):
+def test_report_matches_its_sql(spark, small_dir, con, name):
     df = getattr(jobs, name)(spark, small_dir)
     assert_same_rows(df, con, sql.load(name))
