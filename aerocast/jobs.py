@@ -559,3 +559,10 @@ def reading_completeness(spark, data_dir) -> DataFrame:
     from aerocast.operators.quality import reading_completeness as completeness
 
     return completeness(_tables(spark, data_dir).air_measurements)
+
+
+def late_revision_report(spark, data_dir) -> DataFrame:
+    """Per station and magnitude: re-delivered and revised days and the size of the corrections."""
+    from aerocast.operators.quality import late_revision_report as revisions
+
+    return revisions(_tables(spark, data_dir).air_measurements)

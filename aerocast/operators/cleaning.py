@@ -29,10 +29,15 @@ CATALOG_EXTRA_COLUMNS = [
 ]
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str = "snapshot") -> DataFrame:
-    """Keep every row whose ``order_col`` is the greatest of its key; null keys form one group."""
+def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str = "snapshot",
+                earliest: bool = False) -> DataFrame:
+    """Keep every row whose ``order_col`` is the greatest of its key; null keys form one group.
+
+    With ``earliest`` the rows of the smallest ``order_col`` are kept instead.
+    """
     aliases = [f"__key{i}" for i in range(len(keys))]
-    newest = df.groupBy(*keys).agg(F.max(order_col).alias("__newest")).select(
+    pick = F.min if earliest else F.max
+    newest = df.groupBy(*keys).agg(pick(order_col).alias("__newest")).select(
         *[F.col(k).alias(a) for k, a in zip(keys, aliases)], "__newest"
     )
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, aliases)]
@@ -41,18 +46,19 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str = "snapshot")
 
 
 def current_day_records(records: DataFrame, key: Sequence[str] = DAY_KEY,
-                        order_col: str = "snapshot") -> DataFrame:
+                        order_col: str = "snapshot", earliest: bool = False) -> DataFrame:
     """One record per day key: the newest delivery's.
 
     Exact copies count once.  If differing records share the newest
     snapshot, the one whose hourly value and flag texts compare smallest
     (nulls first, ``h01`` first, then the remaining fields) wins, so the
     choice never depends on file order or partitioning.  Both steps are
-    combining aggregates plus a semi-join.
+    combining aggregates plus a semi-join.  With ``earliest`` the first
+    delivery is picked instead, with the same tie-break.
     """
     from aerocast.sources.tables import WIDE_FIELDS
 
-    newest = keep_latest(records, key, order_col)
+    newest = keep_latest(records, key, order_col, earliest=earliest)
     present = {c.lower(): c for c in records.columns}
     wide = [present[f] for f in WIDE_FIELDS if f in present]
     rest = [c for c in records.columns if c not in key and c not in wide]

@@ -33,3 +33,44 @@ def reading_completeness(measurements: DataFrame) -> DataFrame:
         "dia", "snapshot", "valid_hours", "usable_hours", "negative_hours",
         (F.col("usable_hours") == 24).alias("complete"),
     )
+
+
+def late_revision_report(measurements: DataFrame) -> DataFrame:
+    """Per station and magnitude, how much re-deliveries changed the day records.
+
+    The first delivery and the current record of each day are joined on the
+    day key (one row each) and compared hour by hour: ``days``,
+    ``redelivered_days`` (more than one snapshot), ``revised_days`` (the
+    current record differs from the first in some hour's value or flag
+    text), ``changed_hours`` and ``mean_abs_change``, the mean absolute change
+    of the hours usable in both records whose values differ (null if none).
+    """
+    from aerocast.sources.tables import HOURS
+
+    first = current_day_records(measurements, DAY_KEY, earliest=True)
+    current = current_day_records(measurements, DAY_KEY)
+    deliveries = measurements.groupBy(*DAY_KEY).agg(F.count_distinct("snapshot").alias("__n"))
+    f = first.select(*DAY_KEY, *[F.col(f"{p}{h:02d}").alias(f"f_{p}{h:02d}") for p in "hv" for h in HOURS])
+    c = current.select(*DAY_KEY, *[F.col(f"{p}{h:02d}").alias(f"c_{p}{h:02d}") for p in "hv" for h in HOURS])
+    pairs = f.join(c, DAY_KEY).join(deliveries, DAY_KEY)
+    hours = F.array(*[F.struct(
+        F.col(f"f_h{h:02d}").alias("fv"), F.col(f"f_v{h:02d}").alias("ff"),
+        F.col(f"c_h{h:02d}").alias("cv"), F.col(f"c_v{h:02d}").alias("cf")) for h in HOURS])
+    long = pairs.select(*DAY_KEY, "__n", F.inline(hours))
+    changed = ~(F.col("fv").eqNullSafe(F.col("cv")) & F.col("ff").eqNullSafe(F.col("cf")))
+    fnum = F.when(F.col("ff") == "V", parse_reading("fv"))
+    cnum = F.when(F.col("cf") == "V", parse_reading("cv"))
+    moved = F.when(fnum.isNotNull() & cnum.isNotNull() & (fnum != cnum), F.abs(cnum - fnum))
+    per_day = long.groupBy(*DAY_KEY).agg(
+        F.max("__n").alias("__n"),
+        F.count_if(changed).alias("__changed"),
+        F.sum(moved).alias("__moved"),
+        F.count(moved).alias("__n_moved"),
+    )
+    return per_day.groupBy("estacion", "magnitud").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("__n") > 1).alias("redelivered_days"),
+        F.count_if(F.col("__changed") > 0).alias("revised_days"),
+        F.sum("__changed").cast("bigint").alias("changed_hours"),
+        (F.sum("__moved") / F.sum("__n_moved")).alias("mean_abs_change"),
+    )
