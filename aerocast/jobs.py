@@ -566,3 +566,14 @@ def late_revision_report(spark, data_dir) -> DataFrame:
     from aerocast.operators.quality import late_revision_report as revisions
 
     return revisions(_tables(spark, data_dir).air_measurements)
+
+
+def feature_drift(spark, data_dir, as_of=AS_OF, magnitude: int = 12) -> DataFrame:
+    """Per station: each model input's live-window mean and deviation against its six-month history."""
+    from aerocast.operators.quality import feature_drift as drift
+
+    t = _tables(spark, data_dir)
+    history = feats.feature_table(ingest.historical_dataset(t, as_of)).where(F.col("magnitud") == magnitude)
+    history = cleaning.select_series(history, t.station_labels, magnitude)
+    live = training.live_features(t, as_of, magnitude)
+    return drift(history, live, feats.MODEL_INPUTS)

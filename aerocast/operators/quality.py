@@ -74,3 +74,37 @@ def late_revision_report(measurements: DataFrame) -> DataFrame:
         F.sum("__changed").cast("bigint").alias("changed_hours"),
         (F.sum("__moved") / F.sum("__n_moved")).alias("mean_abs_change"),
     )
+
+
+def input_profile(feats: DataFrame, inputs, keys=("estacion", "magnitud")) -> DataFrame:
+    """Rows, mean and sample deviation of each model input per series, one row per input.
+
+    The inputs are turned into ``(feature, value)`` rows with one generator
+    and summarised with a combining aggregate, so no series is gathered.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                      for c in inputs])
+    long = feats.select(*keys, F.inline(pairs))
+    return long.groupBy(*keys, "feature").agg(
+        F.count("value").alias("rows"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"))
+
+
+def feature_drift(history: DataFrame, live: DataFrame, inputs, keys=("estacion", "magnitud")
+                  ) -> DataFrame:
+    """Each input's live mean and deviation next to its training history, with the shift.
+
+    ``shift`` is ``(live_mean - history_mean) / history_std``; null when the
+    history deviation is null or zero.  Series absent from the live window
+    keep their history with null live columns.
+    """
+    h = input_profile(history, inputs, keys)
+    lv = input_profile(live, inputs, keys)
+    h = h.select(*keys, "feature", F.col("rows").alias("history_rows"),
+                 F.col("mean").alias("history_mean"), F.col("std").alias("history_std"))
+    lv = lv.select(*keys, "feature", F.col("rows").alias("live_rows"),
+                   F.col("mean").alias("live_mean"), F.col("std").alias("live_std"))
+    joined = h.join(lv, [*keys, "feature"], "left")
+    shift = F.when(F.col("history_std") > 0,
+                   (F.col("live_mean") - F.col("history_mean")) / F.col("history_std"))
+    return joined.withColumn("shift", shift)

@@ -311,3 +311,22 @@ def test_current_record_tie_break_is_deterministic(spark):
         assert len(got) == 1 and got[0]["snapshot"] == "20250703_010000" and got[0]["h01"] is None
     no_null = df.where(F.col("h01").isNotNull())
     assert cleaning.current_day_records(no_null).collect()[0]["h01"] == "10"
+
+
+def test_feature_drift_compares_live_inputs_with_history(spark):
+    import statistics
+
+    from aerocast.operators.quality import feature_drift
+
+    def frame(values):
+        rows = [{"estacion": 1, "magnitud": 12, **{c: float(v) for c in features.MODEL_INPUTS}}
+                for v in values]
+        return spark.createDataFrame(rows)
+
+    hist, live = [1, 2, 3, 4, 5], [6, 8]
+    out = {r["feature"]: r for r in feature_drift(frame(hist), frame(live), features.MODEL_INPUTS).collect()}
+    assert set(out) == set(features.MODEL_INPUTS)
+    row = out["VV"]
+    assert row["history_rows"] == 5 and row["live_rows"] == 2
+    assert abs(row["history_std"] - statistics.stdev(hist)) < 1e-12
+    assert abs(row["shift"] - (7 - 3) / statistics.stdev(hist)) < 1e-12
