@@ -135,6 +135,9 @@ def test_landed_snapshots_keep_text_partitions_and_scan_one_stamp(spark, folder)
                                  sinks.read_snapshots(spark, folder, "traffic", TRAFFIC_READINGS),
                                  "20250702_080512")
     assert {r["feed"]: r["rows"] for r in counts.collect()} == {"air": 1, "meteo": 0, "traffic": 3}
+    many = feeds.stamps_partition_filter(["20250702_080512", "20250702_090100", "20250703_000000"])
+    assert landed.where(many).count() == 2
+    assert landed.where(feeds.stamps_partition_filter(["20250702_090100"])).count() == 1
     sinks.write_snapshots(air.where(F.col("snapshot") == "20250702_080512"), folder, "air")
     assert sinks.read_snapshots(spark, folder, "air", AIR_MEASUREMENTS).count() == 2
 

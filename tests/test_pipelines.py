@@ -94,3 +94,14 @@ def test_time_cuts_reach_the_scan(spark, small_dir):
     t = Tables(spark, small_dir)
     plan = _plan(ingest.clean_air(t.air_measurements, t.air_stations, AS_OF))
     assert "Or(GreaterThan(ano,2025),And(EqualTo(ano,2025),GreaterThanOrEqual(mes,12)))" in plan
+
+
+def test_rerunning_the_hourly_job_replaces_its_stamp(spark, small_dir):
+    from aerocast import jobs
+    from aerocast.session import run_dir
+
+    out = run_dir(spark, "hourly-rerun")
+    first = jobs.hourly_dataset(spark, small_dir, AS_OF, out_dir=out).count()
+    again = jobs.hourly_dataset(spark, small_dir, AS_OF, out_dir=out)
+    assert again.count() == first
+    assert spark.read.parquet(out).count() == first
