@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from aerocast.llm.storage import small_side
+from aerocast.llm.hashing import mixed, tokens
+from aerocast.llm.storage import small_side, unused_name
 
 
 def sampled(rows: DataFrame, label: str, per_class: int, seed: int = 42) -> DataFrame:
@@ -20,8 +23,26 @@ def sampled(rows: DataFrame, label: str, per_class: int, seed: int = 42) -> Data
 
 
 def with_texts(labels: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The texts of the sampled ``labels``; the sample is small, so texts aren't shuffled for it."""
-    return docs.select(key, text).join(small_side(labels.dropDuplicates([key])), key)
+    """The texts of the sampled ``labels``; the sample is small, so texts aren't shuffled for it.
+
+    Of near copies most go, since they would count the same evidence again and again.
+    """
+    rows = docs.select(key, text).join(small_side(labels.dropDuplicates([key])), key)
+    mark = unused_name(rows, "mark")
+    return rows.withColumn(mark, F.arrow_udf(lowest_pair, "long")(text)).dropDuplicates([mark]).drop(mark)
+
+
+def lowest_pair(texts: pa.Array) -> pa.Array:
+    """The lowest hash of two neighbouring words: near copies mostly share it, other texts hardly ever."""
+    low = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    for t in tokens(texts):
+        if not len(t.text):
+            continue
+        h = t.hashes()
+        pairs = mixed(h + np.append(h[1:], h[:1]) * np.uint64(5))
+        first = np.flatnonzero(np.append(True, t.text[1:] != t.text[:-1]))
+        low[t.text[first]] = np.minimum(low[t.text[first]], np.minimum.reduceat(pairs, first))
+    return pa.array(low.view(np.int64))
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

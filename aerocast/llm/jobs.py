@@ -28,7 +28,7 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     known = examples.sampled(labels.where(~examples.held_out("doc_id", 4, 2)).select("doc_id", "toxic"), "toxic", toxicity.PER_CLASS)
     model = toxicity.fit(examples.with_texts(known, docs, "doc_id", "text"))
     out = toxicity.with_severity(docs.select("doc_id", "text"), model)
-    return out.select("doc_id", examples.held_out("doc_id", 4, 2).alias("held_out"), "severity", (F.col("severity") >= toxicity.TOXIC_FROM).cast("int").alias("toxic"))
+    return out.select("doc_id", examples.held_out("doc_id", 4, 2).alias("held_out"), "severity", (F.col("severity") >= model.toxic_from).cast("int").alias("toxic"))
 
 
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ _BIAS, _REPEAT = 0, 1
 #: A model is fitted on about this many rows of each class at most.
 PER_CLASS = 8_000
 FIT_TASKS = 4
+#: Small samples are passed over until so many updates are made.
+LEAST_UPDATES = 10_000
 
 
 def buckets(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -42,16 +44,15 @@ class Ftrl:
     smooth: float = 0.1
     l1: float = 0.02
     l2: float = 0.01
-    passes: int = 3
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         w = (np.sign(z) * self.l1 - z) / ((self.smooth + np.sqrt(n)) / self.rate + self.l2)
         return np.where(np.abs(z) <= self.l1, 0.0, w)
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
-        """Weights after some passes over rows of (distinct buckets, values, label 0 or 1)."""
+        """Weights after passes over rows of (distinct buckets, values, label 0 or 1)."""
         z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
-        for _ in range(self.passes):
+        for _ in range(-(-LEAST_UPDATES // len(rows)) if rows else 0):
             for at, x, y in rows:
                 w = self.weights(z[at], n[at])
                 g = (1 / (1 + np.exp(-np.clip(w @ x, -30, 30))) - y) * x

@@ -21,10 +21,10 @@ from aerocast.llm.hashing import Tokens, tokens
 PREFIXES = (4, 5, 6)
 #: A model is fitted on about this many rows of each class at most.
 PER_CLASS = 8_000
-#: Least log-likelihood ratio (G) of a feature's link with toxic rows; chance gives 30 to about 1 in 10**7.
-LEAST_G = 30.0
-#: Expected grade from which a text counts as toxic. Texts without evidence stay below 0.1.
-TOXIC_FROM = 0.2
+#: Least log-likelihood ratio (G) of a feature's link with toxic rows; chance gives 20 to about 1 in 10**5.
+LEAST_G = 20.0
+#: A text counts as toxic if its expected grade is so much over that of a text without evidence.
+TOXIC_MARGIN = 0.15
 #: Features are looked up in a table of 2**20 flags first, and exactly only where the flag is set.
 _FLAGS = np.uint64((1 << 20) - 1)
 
@@ -69,6 +69,11 @@ class Ordinal:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    @property
+    def toxic_from(self) -> float:
+        """The expected grade from which a text counts as toxic."""
+        return float(_sigmoid(-self.thresholds).sum()) + TOXIC_MARGIN
+
     def above(self, texts: pa.Array) -> np.ndarray:
         """P(grade > k) by text and threshold."""
         row, at = self.lexicon.find(texts)

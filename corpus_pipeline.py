@@ -23,10 +23,10 @@ def _labelled(spark: SparkSession, docs: DataFrame, data_dir: str, label: str, p
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose expected toxicity grade is near zero."""
+    """Documents that show no more toxicity than an empty one."""
     model = toxicity.fit(_labelled(spark, docs, data_dir, "toxic", toxicity.PER_CLASS))
     severity = unused_name(docs, "severity")
-    return toxicity.with_severity(docs, model, severity=severity).where(F.col(severity) < toxicity.TOXIC_FROM).drop(severity)
+    return toxicity.with_severity(docs, model, severity=severity).where(F.col(severity) < model.toxic_from).drop(severity)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
