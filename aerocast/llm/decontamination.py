@@ -64,7 +64,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
     same_text = [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_size")]
     read = docs.where(F.octet_length(text) > 0).select(*same_text, words(text).alias("w"))
-    hits = read.select("text_hash", "text_size", F.posexplode(shingles("w")).alias("at", "hash")).join(small_side(anchors), "hash")
+    # The outer form keeps Spark from computing the shingles once more to look for empty lists.
+    hits = read.select("text_hash", "text_size", F.posexplode_outer(shingles("w")).alias("at", "hash")).join(small_side(anchors), "hash")
     starts = hits.select("text_hash", "text_size", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"), "n").distinct()
     cuts = stored(starts.groupBy("text_hash", "text_size").agg(F.collect_set(F.struct("start", "n")).alias("cuts")), "windows")
 

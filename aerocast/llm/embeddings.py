@@ -105,7 +105,7 @@ def _links(groups: DataFrame, count: int, cosine: float) -> DataFrame:
         near[np.arange(len(own)), own] = False
         return pa.array([[int(o), *np.flatnonzero(n).tolist()] for o, n in zip(own, near)], pa.list_(pa.int32()))
 
-    members = stored(groups.withColumn("cells", placed("vector")).select("id", "label", "vector", "copies", F.posexplode("cells").alias("visit", "cell")), "vector-cells")
+    members = stored(groups.withColumn("cells", placed("vector")).select("id", "label", "vector", "copies", F.posexplode_outer("cells").alias("visit", "cell")), "vector-cells")
     sizes = members.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(small_side(sizes), ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

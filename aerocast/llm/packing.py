@@ -25,7 +25,33 @@ END = 1  #: id that closes each document
 GROUP = 20_000
 #: Sequences filled to less than this share are pooled and packed again.
 WELL_FILLED = 0.98
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 300_000
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words, which is exact for a tokenizer
+    that never joins text across white space and ignores the case of letters."""
+
+    def __init__(self, rules: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.known = Tokenizer.from_str(rules), {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text and the end id, as little-endian 32-bit numbers."""
+        # Special tokens are told by their case, so texts that may name one keep it.
+        small = (t.encode() if "<|" in t else t.encode().lower() for t in texts)
+        split = [t.replace(b"\n", b" ").split(b" ") for t in small]
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
+        known, new = self.known, set().union(*split).difference(self.known)
+        stopped = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
+        whole = list(new.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(known))
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in stopped:
+            known[word] = known[word[:-1]] + known[word[-1:]]
+        end = np.array([END], "<u4").tobytes()
+        return [b"".join([known[w] for w in words]) + end for words in split]
 
 
 def tokenised(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -39,23 +65,17 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, known = Tokenizer.from_str(rules), {}
-        size, end = 4 * capacity, np.uint32(END).tobytes()
+        encode, size = WordEncoder(rules), 4 * capacity
         for texts in batches:
             out = []
-            for words in (t.replace("\n", " ").split(" ") for t in texts.fill_null("").to_pylist()):
-                new = list({w for w in words if w not in known})
-                for w, e in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
-                ids = b"".join([known[w] for w in words]) + end
-                out.append([ids[at : at + size] for at in range(0, len(ids), size)])
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
+            for at in range(0, len(texts), 256):
+                for ids in encode(texts.slice(at, 256).fill_null("").to_pylist()):
+                    out.append([ids[at : at + size] for at in range(0, len(ids), size)])
             yield pa.array(out, pa.list_(pa.binary()))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
-    cut = docs.select(*kept, pieces(F.col(text)).alias("ids")).select(*kept, F.posexplode("ids").alias("piece", "ids"))
+    # The outer form keeps Spark from tokenising once more to look for documents without pieces.
+    cut = docs.select(*kept, pieces(F.col(text)).alias("ids")).select(*kept, F.posexplode_outer("ids").alias("piece", "ids"))
     return cut.select(*kept, "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
 
 
