@@ -22,12 +22,6 @@ WEATHER_VALUES = ["VV", "DV", "T", "HR", "PB", "P"]
 NON_NEGATIVE = ["valor", "VV", "DV", "HR", "PB", "P"]
 DAY_KEY = ["estacion", "magnitud", "ano", "mes", "dia"]
 
-# Catalogue columns the cleaning jobs never use; dropped when present.
-CATALOG_EXTRA_COLUMNS = [
-    "direccion", "cod_tipo", "nom_tipo", "fecha_alta", "longitud_etrs89", "latitud_etrs89",
-    "no2", "so2", "co", "pm10", "pm2_5", "o3", "btx",
-]
-
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str = "snapshot",
                 earliest: bool = False) -> DataFrame:
@@ -75,19 +69,17 @@ def conform_columns(
     df: DataFrame,
     keep: Sequence[str],
     rename: dict[str, str] | None = None,
-    drop: Iterable[str] = CATALOG_EXTRA_COLUMNS,
 ) -> DataFrame:
-    """Select, rename and drop catalogue columns, tolerating absent ones.
+    """Select and rename catalogue columns, tolerating absent ones.
 
     Matching is case-insensitive, as Spark's column resolution is.
     """
     rename = rename or {}
     present = {c.lower(): c for c in df.columns}
-    dropped = {d.lower() for d in drop}
     out = []
     for name in keep:
         src = present.get(name.lower())
-        if src is None or name.lower() in dropped:
+        if src is None:
             continue
         out.append(F.col(f"`{src}`").alias(rename.get(name, name)))
     return df.select(*out)

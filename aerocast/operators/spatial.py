@@ -30,9 +30,8 @@ from aerocast.session import materialize
 RADIUS_M = 400.0
 BANDS_M = (100.0, 200.0, 300.0)
 DECAY_M = 150.0
-# Cell sides tried by the nearest-neighbour search, in metres: 1 km growing
-# fourfold up to about 16,000 km, wider than any projected extent on Earth.
-NEAREST_LEVELS_M = tuple(1000.0 * 4**i for i in range(8))
+# First cell side of the nearest-neighbour search in metres; each level's is four times the last.
+NEAREST_CELL_M = 1000.0
 
 _NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -96,6 +95,11 @@ def _cell(c: Column, size: float) -> Column:
     return F.floor(c / F.lit(size)).cast("long")
 
 
+def _finite(name: str) -> Column:
+    """Whether a coordinate is a number; null, NaN and infinite ones are not."""
+    return F.coalesce(F.abs(F.col(name)) < float("inf"), F.lit(False))
+
+
 def radius_join(
     left: DataFrame,
     right: DataFrame,
@@ -154,21 +158,22 @@ def nearest_join(
     candidate_key: str = "estacion_meteo",
     query_xy: Sequence[str] = ("st_x", "st_y"),
     candidate_xy: Sequence[str] = ("st_x_meteo", "st_y_meteo"),
-    levels: Sequence[float] = NEAREST_LEVELS_M,
+    first_cell: float = NEAREST_CELL_M,
     distance_col: str = "distance_to_meteo",
 ) -> DataFrame:
     """The nearest candidate of every query point, ties to the lowest candidate key.
 
     Returns ``query_key, candidate_key, distance_col`` for each query with
     coordinates that found a candidate; queries without one are absent (a
-    left join onto the queries gives them nulls).
+    left join onto the queries gives them nulls).  There is no distance limit: cells
+    grow until every query has its answer.
     """
     qx, qy = query_xy
     cx, cy = candidate_xy
     q = queries.select(F.col(query_key).alias("__q"), F.col(qx).alias("__qx"),
-                       F.col(qy).alias("__qy")).na.drop(subset=["__qx", "__qy"])
+                       F.col(qy).alias("__qy")).where(_finite("__qx") & _finite("__qy"))
     c = candidates.select(F.col(candidate_key).alias("__c"), F.col(cx).alias("__cx"),
-                          F.col(cy).alias("__cy")).na.drop(subset=["__cx", "__cy"])
+                          F.col(cy).alias("__cy")).where(_finite("__cx") & _finite("__cy"))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx, dy in _NEIGHBOURS])
     empty = queries.sparkSession.createDataFrame(
@@ -178,9 +183,8 @@ def nearest_join(
         return empty
     found = []
     remaining = materialize(q)
-    for size in levels:
-        if remaining.isEmpty():
-            break
+    size = first_cell
+    while not remaining.isEmpty():
         qcells = (remaining.withColumn("__o", F.explode(offsets))
                   .withColumn("__gx", _cell(F.col("__qx"), size) + F.col("__o.dx"))
                   .withColumn("__gy", _cell(F.col("__qy"), size) + F.col("__o.dy"))
@@ -198,6 +202,7 @@ def nearest_join(
         found.append(best)
         # Each level starts from stored rows, so the plan stays linear in the levels.
         remaining = materialize(remaining.join(best.select("__q"), "__q", "left_anti"))
+        size *= 4
     if not found:
         return empty
     out = found[0]

@@ -23,7 +23,7 @@ from aerocast.functions.timefmt import (
     as_timestamp, calendar_columns, floor_feed_time, months_before, to_datetime,
 )
 from aerocast.operators.cleaning import (
-    AIR_CODE_TYPES, DAY_KEY, WEATHER_VALUES, coarse_day_filter, current_day_records, drop_incomplete,
+    AIR_CODE_TYPES, DAY_KEY, WEATHER_VALUES, coarse_day_filter, drop_incomplete,
     filter_equipped_stations, filter_valid_readings, hourly_readings, keep_latest,
     typed_codes, weather_records,
 )
@@ -65,17 +65,21 @@ def _cut_hours(rows: DataFrame, cutoff: dt.datetime | None, col: str = "timestam
     return rows if cutoff is None else rows.where(F.col(col) >= as_timestamp(cutoff))
 
 
-def newest_day_records(records: DataFrame) -> DataFrame:
-    """The current record of each station, magnitude and day (see :func:`current_day_records`)."""
-    return current_day_records(records, DAY_KEY)
+def newest_hours(records: DataFrame) -> DataFrame:
+    """One valid hourly reading per station, magnitude, day and hour of the newest deliveries.
+
+    Records of one day that share the newest snapshot may each hold hours that the others lack,
+    so all are unpivoted; of several readings of an hour the smallest stays, nulls last.
+    """
+    hours = hourly_readings(filter_valid_readings(unpivot_hours(keep_latest(records, DAY_KEY))))
+    best = hours.groupBy(*DAY_KEY, "hora", "timestamp").agg(F.min("valor").alias("valor"))
+    return best.select("estacion", "magnitud", "valor", "timestamp")
 
 
 def air_hours(measurements: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
     """Valid hourly air readings ``estacion, magnitud, valor, timestamp`` of the newest deliveries."""
     typed = _cut_days(typed_codes(measurements, AIR_CODE_TYPES), cutoff)
-    hours = filter_valid_readings(unpivot_hours(newest_day_records(typed)))
-    readings = hourly_readings(hours).select("estacion", "magnitud", "valor", "timestamp")
-    return _cut_hours(readings, cutoff)
+    return _cut_hours(newest_hours(typed), cutoff)
 
 
 def clean_air(measurements: DataFrame, stations: DataFrame, as_of=DEFAULT_AS_OF,
@@ -123,9 +127,7 @@ def weather_hours(feed: DataFrame, stations: DataFrame, cutoff: dt.datetime | No
         equipped = filter_equipped_stations(stations).select(F.col("codigo_corto").alias("__eq"))
         recs = recs.join(equipped, F.col("estacion") == F.col("__eq"), "left_semi")
     recs = _cut_days(recs, cutoff)
-    hours = filter_valid_readings(unpivot_hours(newest_day_records(recs)))
-    readings = hourly_readings(hours).select("estacion", "magnitud", "valor", "timestamp")
-    return _cut_hours(readings, cutoff)
+    return _cut_hours(newest_hours(recs), cutoff)
 
 
 def clean_weather(feed: DataFrame, stations: DataFrame, as_of=DEFAULT_AS_OF,

@@ -34,14 +34,17 @@ def build_session(master: str = "local[*]", app: str = "aerocast", **conf: str)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, created for local sessions that lack one."""
+    """The cluster's shared checkpoint folder; a local session without one gets a temporary folder."""
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="aerocast-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if sc.getCheckpointDir() is None:
+    path = sc.getCheckpointDir()
+    if path is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+            path = tempfile.mkdtemp(prefix="aerocast-checkpoints-")
         sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -10,8 +10,7 @@ WITH recs AS (
   WHERE estacion IS NOT NULL AND magnitud IS NOT NULL AND ano IS NOT NULL AND mes IS NOT NULL AND dia IS NOT NULL
 ), newest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY estacion, magnitud, ano, mes, dia
-                                 ORDER BY snapshot DESC, h01 ASC NULLS FIRST, h02 ASC NULLS FIRST, h03 ASC NULLS FIRST, h04 ASC NULLS FIRST, h05 ASC NULLS FIRST, h06 ASC NULLS FIRST, h07 ASC NULLS FIRST, h08 ASC NULLS FIRST, h09 ASC NULLS FIRST, h10 ASC NULLS FIRST, h11 ASC NULLS FIRST, h12 ASC NULLS FIRST, h13 ASC NULLS FIRST, h14 ASC NULLS FIRST, h15 ASC NULLS FIRST, h16 ASC NULLS FIRST, h17 ASC NULLS FIRST, h18 ASC NULLS FIRST, h19 ASC NULLS FIRST, h20 ASC NULLS FIRST, h21 ASC NULLS FIRST, h22 ASC NULLS FIRST, h23 ASC NULLS FIRST, h24 ASC NULLS FIRST, v01 ASC NULLS FIRST, v02 ASC NULLS FIRST, v03 ASC NULLS FIRST, v04 ASC NULLS FIRST, v05 ASC NULLS FIRST, v06 ASC NULLS FIRST, v07 ASC NULLS FIRST, v08 ASC NULLS FIRST, v09 ASC NULLS FIRST, v10 ASC NULLS FIRST, v11 ASC NULLS FIRST, v12 ASC NULLS FIRST, v13 ASC NULLS FIRST, v14 ASC NULLS FIRST, v15 ASC NULLS FIRST, v16 ASC NULLS FIRST, v17 ASC NULLS FIRST, v18 ASC NULLS FIRST, v19 ASC NULLS FIRST, v20 ASC NULLS FIRST, v21 ASC NULLS FIRST, v22 ASC NULLS FIRST, v23 ASC NULLS FIRST, v24 ASC NULLS FIRST) AS rk
+    SELECT *, rank() OVER (PARTITION BY estacion, magnitud, ano, mes, dia ORDER BY snapshot DESC) AS rk
     FROM keyed
   ) WHERE rk = 1
 ), hours AS (

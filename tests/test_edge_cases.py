@@ -330,3 +330,25 @@ def test_feature_drift_compares_live_inputs_with_history(spark):
     assert row["history_rows"] == 5 and row["live_rows"] == 2
     assert abs(row["history_std"] - statistics.stdev(hist)) < 1e-12
     assert abs(row["shift"] - (7 - 3) / statistics.stdev(hist)) < 1e-12
+
+
+def test_hours_of_all_newest_records_are_kept(spark):
+    """Two records share the newest snapshot; each holds an hour that the other lacks."""
+    hours = [f"h{h:02d} string" for h in range(1, 25)] + [f"v{h:02d} string" for h in range(1, 25)]
+    schema = "snapshot string, estacion long, magnitud int, ano int, mes int, dia int, " + ", ".join(hours)
+
+    def record(snapshot, values):
+        texts = [values.get(h) for h in range(1, 25)]
+        return (snapshot, 1, 12, 2025, 12, 30, *texts, *["V" if t else "N" for t in texts])
+
+    rows = [record("20251231_010000", {1: "5", 2: "9"}), record("20251231_010000", {2: "7", 3: "6"}),
+            record("20251230_230000", {4: "1"})]
+    got = ingest.newest_hours(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["timestamp"].hour, r["valor"]) for r in got) == [(1, 5.0), (2, 7.0), (3, 6.0)]
+
+
+def test_nearest_join_has_no_distance_limit(spark):
+    q = spark.createDataFrame([(1, 0.0, 0.0), (2, float("nan"), 0.0)], "estacion long, st_x double, st_y double")
+    c = spark.createDataFrame([(8, 1.8e7, 0.0), (7, -1.8e7, 0.0)], "estacion_meteo long, st_x_meteo double, st_y_meteo double")
+    got = [tuple(r) for r in spatial.nearest_join(q, c).collect()]
+    assert got == [(1, 7, 1.8e7)]
