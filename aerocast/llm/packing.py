@@ -114,14 +114,13 @@ def _exchange(full: list[int], empty: list[int], room: int, lengths: np.ndarray)
     return int(gain.flat[best]), out, [full[t]] if t < len(a) else []
 
 
-def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, partners: int = 32) -> list[list[int]]:
-    """Moves and swaps items between bins with room until no step makes a fuller bin fuller.
+def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, partners: int = 32, passes: int = 20) -> list[list[int]]:
+    """Moves and swaps items between bins with room until no step, or no pass of ``passes``, is left.
 
     Each bin, emptiest first, gives to the ``partners`` bins with most room among the fuller ones.
     """
     fill = np.array([lengths[b].sum() for b in bins], np.int64)
-    improved = True
-    while improved:
+    for _ in range(passes):
         improved = False
         open_bins = np.flatnonzero((fill > 0) & (fill < capacity))
         open_bins = open_bins[np.argsort(fill[open_bins], kind="stable")]
@@ -135,7 +134,9 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, part
                     bins[low] = [i for i in bins[low] if i not in given] + taken
                     fill[high] += gain
                     fill[low] -= gain
-                    improved |= fill[low] == 0
+                    improved = True
+        if not improved:
+            break
     return [b for b in bins if b]
 
 
