@@ -26,7 +26,7 @@ from aerocast.operators import cleaning, features as feats, monitoring, spatial
 from aerocast.operators.models import ForestSettings, read_catalog, score_stations as score
 from aerocast.operators.reshape import WEATHER_COLUMNS, pivot_weather as pivot
 from aerocast.operators.reshape import unpivot_hours as unpivot
-from aerocast.plans import ingest, training
+from aerocast.plans import backfill, ingest, training
 from aerocast.plans.publish import publish
 from aerocast.session import run_dir
 from aerocast.sources import feeds, sinks
@@ -286,15 +286,10 @@ def lookup_station_labels(spark, data_dir) -> DataFrame:
 
 # --- cleaning and ingestion jobs --------------------------------------------------------------
 
-def _text(df: DataFrame) -> DataFrame:
-    """The feed as text columns, the way it arrives in its files."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-
-
 def clean_air(spark, data_dir, as_of=AS_OF, window_hours: int | None = 48) -> DataFrame:
     """Located, validated hourly air readings, published as Parquet."""
     t = _tables(spark, data_dir)
-    df = ingest.clean_air(_text(t.air_measurements), t.air_stations, as_of, window_hours)
+    df = ingest.clean_air(t.air_measurements, t.air_stations, as_of, window_hours)
     return publish(df, run_dir(spark, "clean_air"))
 
 
@@ -326,6 +321,17 @@ def hourly_dataset(spark, data_dir, as_of=AS_OF, out_dir: str | None = None) ->
     return out.where(F.col("stamp") == stamp).drop("stamp")
 
 
+def backfill_hourly(spark, data_dir, out_dir: str | None = None) -> DataFrame:
+    """The hourly table of every complete download stamp, each from the deliveries up to its own time.
+
+    Stamps already published under ``out_dir`` stay as they are.
+    """
+    out = out_dir or run_dir(spark, "backfill")
+    for _ in backfill.publish_pending(_tables(spark, data_dir), out):
+        pass
+    return backfill.read_hourly(spark, out).withColumnRenamed("stamp", "snapshot")
+
+
 def historical_rows(spark, data_dir, as_of=AS_OF, months: int = 6) -> DataFrame:
     return ingest.historical_dataset(_tables(spark, data_dir), as_of, months)
 
@@ -376,10 +382,20 @@ _TRAINED: dict = {}
 _TRAIN_LOCK = threading.Lock()
 
 
+def _training_key(spark, data_dir, as_of, settings: ForestSettings) -> tuple:
+    """What a retraining run depends on, the write times of its input files included."""
+    t = _tables(spark, data_dir)
+    written = tuple(
+        df.select("_metadata.file_path", "_metadata.file_modification_time")
+        .agg(F.max("file_modification_time").cast("string"), F.approx_count_distinct("file_path")).first()
+        for df in (t.air_measurements, t.air_stations, t.weather_feed, t.weather_stations, t.station_labels))
+    return data_dir, str(as_of), settings, written
+
+
 def trained(spark, data_dir, as_of=AS_OF, settings: ForestSettings = ForestSettings()
             ) -> training.RetrainResult:
-    """The retraining run for a data folder, fitted once per process and shared by the reports."""
-    key = (data_dir, str(as_of), settings)
+    """The retraining run for a data folder, shared by the reports until its tables change."""
+    key = _training_key(spark, data_dir, as_of, settings)
     with _TRAIN_LOCK:
         if key not in _TRAINED:
             _TRAINED[key] = training.retrain(_tables(spark, data_dir), run_dir(spark, "retrain"),
@@ -389,15 +405,16 @@ def trained(spark, data_dir, as_of=AS_OF, settings: ForestSettings = ForestSetti
 
 def retrain(spark, data_dir, as_of=AS_OF) -> DataFrame:
     """The monthly retraining job: one forest per modelled station, scored on its last fifth."""
+    key = _training_key(spark, data_dir, as_of, ForestSettings())
     res = training.retrain(_tables(spark, data_dir), run_dir(spark, "retrain"), as_of)
     with _TRAIN_LOCK:
-        _TRAINED[(data_dir, str(as_of), ForestSettings())] = res
+        _TRAINED[key] = res
     return res.scores.select("estacion", "magnitud", "n_train", "n_test", "rmse")
 
 
 def chronological_split(spark, data_dir) -> DataFrame:
     """Modelled stations' feature rows numbered by time and split 80/20."""
-    split = spark.read.parquet(trained(spark, data_dir).split_path)
+    split = training.modelled_split(historical_rows(spark, data_dir), _tables(spark, data_dir).station_labels)
     return split.select("estacion", "magnitud", "timestamp", "row_number", "n", "split")
 
 
@@ -428,10 +445,13 @@ def score_stations(spark, data_dir, created_at=AS_OF) -> DataFrame:
     return score(rows, read_catalog(spark, res.catalog_path), created_at)
 
 
-def inference(spark, data_dir, as_of=AS_OF, created_at=None) -> DataFrame:
-    """The hourly scoring job; returns the rows it appended to a fresh predictions table."""
+def inference(spark, data_dir, as_of=AS_OF, created_at=None, predictions: str | None = None) -> DataFrame:
+    """The hourly scoring job; returns the rows it appended to the ``predictions`` table.
+
+    Without a path the table is a fresh one.
+    """
     res = trained(spark, data_dir)
-    path = f"{run_dir(spark, 'predictions')}/predictions"
+    path = predictions or f"{run_dir(spark, 'predictions')}/predictions"
     return training.inference(_tables(spark, data_dir), res.catalog_path, path, as_of, created_at)
 
 

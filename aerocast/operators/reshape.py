@@ -9,6 +9,8 @@ the n² a melt-and-join would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,21 @@ def unpivot_hours(df: DataFrame) -> DataFrame:
 
 
 def pivot_weather(readings: DataFrame, station_col: str = "estacion",
-                  time_col: str = "timestamp") -> DataFrame:
+                  time_col: str = "timestamp", by: Sequence[str] = ()) -> DataFrame:
     """One row per station and hour with one column per weather magnitude.
 
     ``readings`` has ``station_col, magnitud, time_col, valor``.  Null values
     and null timestamps are skipped; a station-hour with no value left gives
     no row.  The pivot is a conditional aggregate over the six known codes,
     so it needs no pass to discover the pivot values and combines map-side.
+    Rows that differ in a column of ``by`` are kept apart.
     """
     kept = readings.where(
         F.col("valor").isNotNull()
         & F.col(time_col).isNotNull()
         & F.col("magnitud").isin(list(WEATHER_CODES))
     )
-    return kept.groupBy(station_col, time_col).agg(*[
+    return kept.groupBy(*by, station_col, time_col).agg(*[
         F.min(F.when(F.col("magnitud") == code, F.col("valor"))).alias(name)
         for code, name in WEATHER_CODES.items()
     ])

@@ -160,6 +160,7 @@ def nearest_join(
     candidate_xy: Sequence[str] = ("st_x_meteo", "st_y_meteo"),
     first_cell: float = NEAREST_CELL_M,
     distance_col: str = "distance_to_meteo",
+    within: str | None = None,
 ) -> DataFrame:
     """The nearest candidate of every query point, ties to the lowest candidate key.
 
@@ -167,22 +168,28 @@ def nearest_join(
     coordinates that found a candidate; queries without one are absent (a
     left join onto the queries gives them nulls).  There is no distance limit: cells
     grow until every query has its answer.
+
+    With ``within``, a text column of both sides, a query only meets candidates that share its
+    value, and the column is part of the result.
     """
     qx, qy = query_xy
     cx, cy = candidate_xy
-    q = queries.select(F.col(query_key).alias("__q"), F.col(qx).alias("__qx"),
+    group = F.lit("") if within is None else F.col(within)
+    q = queries.select(group.alias("__w"), F.col(query_key).alias("__q"), F.col(qx).alias("__qx"),
                        F.col(qy).alias("__qy")).where(_finite("__qx") & _finite("__qy"))
-    c = candidates.select(F.col(candidate_key).alias("__c"), F.col(cx).alias("__cx"),
+    c = candidates.select(group.alias("__cw"), F.col(candidate_key).alias("__c"), F.col(cx).alias("__cx"),
                           F.col(cy).alias("__cy")).where(_finite("__cx") & _finite("__cy"))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx, dy in _NEIGHBOURS])
+    lead = "" if within is None else f"{within} string, "
     empty = queries.sparkSession.createDataFrame(
-        [], f"{query_key} bigint, {candidate_key} bigint, {distance_col} double")
+        [], f"{lead}{query_key} bigint, {candidate_key} bigint, {distance_col} double")
     c = materialize(c)
     if c.isEmpty():
         return empty
     found = []
-    remaining = materialize(q)
+    # A query without any candidate would keep the cells growing for ever.
+    remaining = materialize(q.join(c.select(F.col("__cw").alias("__w")).distinct(), "__w", "left_semi"))
     size = first_cell
     while not remaining.isEmpty():
         qcells = (remaining.withColumn("__o", F.explode(offsets))
@@ -190,23 +197,25 @@ def nearest_join(
                   .withColumn("__gy", _cell(F.col("__qy"), size) + F.col("__o.dy"))
                   .drop("__o"))
         ccells = c.withColumns({"__gx2": _cell(F.col("__cx"), size), "__gy2": _cell(F.col("__cy"), size)})
-        pairs = qcells.join(ccells, (F.col("__gx") == F.col("__gx2")) & (F.col("__gy") == F.col("__gy2")))
+        pairs = qcells.join(ccells, (F.col("__w") == F.col("__cw")) & (F.col("__gx") == F.col("__gx2"))
+                            & (F.col("__gy") == F.col("__gy2")))
         best = (pairs.withColumn("__d", planar_distance(F.col("__qx"), F.col("__qy"),
                                                         F.col("__cx"), F.col("__cy")))
-                .groupBy("__q")
+                .groupBy("__w", "__q")
                 .agg(F.min(F.struct(F.col("__d").alias("d"), F.col("__c").alias("c"))).alias("__b"))
                 # Proven nearest only when closer than the block's inner margin.
                 .where(F.col("__b.d") < size)
-                .select("__q", F.col("__b.c").alias("__c"), F.col("__b.d").alias("__d")))
+                .select("__w", "__q", F.col("__b.c").alias("__c"), F.col("__b.d").alias("__d")))
         best = materialize(best)
         found.append(best)
         # Each level starts from stored rows, so the plan stays linear in the levels.
-        remaining = materialize(remaining.join(best.select("__q"), "__q", "left_anti"))
+        remaining = materialize(remaining.join(best.select("__w", "__q"), ["__w", "__q"], "left_anti"))
         size *= 4
     if not found:
         return empty
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.select(F.col("__q").alias(query_key), F.col("__c").alias(candidate_key),
+    shared = [] if within is None else [F.col("__w").alias(within)]
+    return out.select(*shared, F.col("__q").alias(query_key), F.col("__c").alias(candidate_key),
                       F.col("__d").alias(distance_col))

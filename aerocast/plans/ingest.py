@@ -107,9 +107,9 @@ def attach_air_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.select(*CLEAN_AIR_COLUMNS)
 
 
-def weather_hours(feed: DataFrame, stations: DataFrame, cutoff: dt.datetime | None = None,
-                  equipped_only: bool = True) -> DataFrame:
-    """Valid hourly weather readings ``estacion, magnitud, valor, timestamp``.
+def weather_day_records(feed: DataFrame, stations: DataFrame, cutoff: dt.datetime | None = None,
+                        equipped_only: bool = True) -> DataFrame:
+    """Typed day records of the six weather magnitudes, all deliveries.
 
     Records whose codes or date do not read as whole numbers are dropped.
     With ``equipped_only`` the records are first semi-joined to the fully
@@ -126,8 +126,13 @@ def weather_hours(feed: DataFrame, stations: DataFrame, cutoff: dt.datetime | No
     if equipped_only:
         equipped = filter_equipped_stations(stations).select(F.col("codigo_corto").alias("__eq"))
         recs = recs.join(equipped, F.col("estacion") == F.col("__eq"), "left_semi")
-    recs = _cut_days(recs, cutoff)
-    return _cut_hours(newest_hours(recs), cutoff)
+    return _cut_days(recs, cutoff)
+
+
+def weather_hours(feed: DataFrame, stations: DataFrame, cutoff: dt.datetime | None = None,
+                  equipped_only: bool = True) -> DataFrame:
+    """Valid hourly weather readings ``estacion, magnitud, valor, timestamp`` of the newest deliveries."""
+    return _cut_hours(newest_hours(weather_day_records(feed, stations, cutoff, equipped_only)), cutoff)
 
 
 def clean_weather(feed: DataFrame, stations: DataFrame, as_of=DEFAULT_AS_OF,
@@ -165,6 +170,22 @@ def clean_traffic(readings: DataFrame, sensors: DataFrame, since: dt.datetime |
                          "longitud", "latitud", "st_x", "st_y")
 
 
+TRAFFIC_SUMS = ["readings", *[f"sum_{c}" for c in TRAFFIC_VALUES], *[f"n_{c}" for c in TRAFFIC_VALUES]]
+
+
+def document_sums(readings: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+    """Row count and value sums of each sensor, hour and document; exact duplicate rows count once."""
+    r = readings.withColumn("fecha", floor_feed_time("fecha_hora"))
+    r = r.where(F.col("idelem").isNotNull() & F.col("fecha").isNotNull())
+    if since is not None:
+        r = r.where(F.col("fecha") >= as_timestamp(since))
+    return r.dropDuplicates().groupBy("idelem", "fecha", "snapshot").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.sum(parse_reading(c)).alias(f"sum_{c}") for c in TRAFFIC_VALUES],
+        *[F.count(parse_reading(c)).alias(f"n_{c}") for c in TRAFFIC_VALUES],
+    )
+
+
 def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None) -> DataFrame:
     """Per sensor and hour, the newest covering document's row count and value sums.
 
@@ -175,18 +196,9 @@ def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None)
     sensor-hour is picked with a ``max`` over ``(snapshot, sums)``, so a
     sensor repeated many times per document never meets itself in one task.
     """
-    r = readings.withColumn("fecha", floor_feed_time("fecha_hora"))
-    r = r.where(F.col("idelem").isNotNull() & F.col("fecha").isNotNull())
-    if since is not None:
-        r = r.where(F.col("fecha") >= as_timestamp(since))
-    per_doc = r.dropDuplicates().groupBy("idelem", "fecha", "snapshot").agg(
-        F.count(F.lit(1)).alias("readings"),
-        *[F.sum(parse_reading(c)).alias(f"sum_{c}") for c in TRAFFIC_VALUES],
-        *[F.count(parse_reading(c)).alias(f"n_{c}") for c in TRAFFIC_VALUES],
-    )
-    stats = ["readings", *[f"sum_{c}" for c in TRAFFIC_VALUES], *[f"n_{c}" for c in TRAFFIC_VALUES]]
-    best = per_doc.groupBy("idelem", "fecha").agg(F.max(F.struct("snapshot", *stats)).alias("__b"))
-    return best.select("idelem", "fecha", *[F.col(f"__b.{c}").alias(c) for c in ["snapshot", *stats]])
+    best = document_sums(readings, since).groupBy("idelem", "fecha").agg(
+        F.max(F.struct("snapshot", *TRAFFIC_SUMS)).alias("__b"))
+    return best.select("idelem", "fecha", *[F.col(f"__b.{c}").alias(c) for c in ["snapshot", *TRAFFIC_SUMS]])
 
 
 def sensor_hourly_traffic(readings: DataFrame) -> DataFrame:

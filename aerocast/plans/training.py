@@ -22,6 +22,7 @@ from aerocast.operators.models import (
 )
 from aerocast.plans.ingest import DEFAULT_AS_OF, HISTORY_MONTHS, historical_dataset, hourly_dataset
 from aerocast.plans.publish import publish
+from aerocast.session import materialize
 from aerocast.sources.sinks import append_predictions
 
 TARGET_MAGNITUDE = 12
@@ -66,7 +67,7 @@ def retrain(tables, work_dir: str, as_of=DEFAULT_AS_OF, months: int = HISTORY_MO
                     partition_by=["estacion"])
     models = train_station_models(split, model_dir, settings)
     scored = apply_models(split, models)
-    scores = split_scores(scored)
+    scores = materialize(split_scores(scored))
     catalog = write_catalog(models, scores, catalog_path)
     return RetrainResult(history_path, split_path, model_dir, catalog_path, models, scores,
                          catalog)
@@ -89,7 +90,9 @@ def inference(tables, catalog: DataFrame | str, predictions_path: str, as_of=DEF
     if isinstance(catalog, str):
         catalog = read_catalog(spark, catalog)
     created_at = created_at or as_of
-    feats = live_features(tables, as_of, magnitude)
-    scored = score_stations(feats, catalog, created_at).select(
-        "estacion", "magnitud", "timestamp", "created_at", "y_real", "y_pred")
-    return append_predictions(scored, predictions_path)
+    # Every station's model reads the features, so they are computed once.
+    feats = materialize(live_features(tables, as_of, magnitude))
+    scored = materialize(score_stations(feats, catalog, created_at).select(
+        "estacion", "magnitud", "timestamp", "created_at", "y_real", "y_pred"))
+    append_predictions(scored, predictions_path)
+    return scored
