@@ -103,7 +103,12 @@ def filter_equipped_stations(stations: DataFrame, flags: Sequence[str] = WEATHER
 
 
 def weather_records(feed: DataFrame) -> DataFrame:
-    """One row per element of each document's ``records`` array, tagged with its snapshot."""
+    """One row per element of each document's ``records`` array, tagged with its snapshot.
+
+    A feed that has been read as single records already stays as it is.
+    """
+    if "records" not in feed.columns:
+        return feed
     return feed.select("snapshot", F.inline("records"))
 
 
