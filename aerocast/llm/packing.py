@@ -4,7 +4,8 @@ Documents are tokenised and cut into pieces once. Groups of pieces are then pack
 longest first into the fullest sequence that has room, followed by a local search that exchanges
 pieces between sequences with room left. It takes only steps that make full sequences fuller, so
 the sum of squared fills rises until sequences run empty. What a group leaves badly filled is
-pooled with the rest of the other groups and packed again.
+pooled with the rest of the other groups and packed again, as long as that leaves fewer pieces or
+sequences.
 """
 
 from __future__ import annotations
@@ -140,8 +141,11 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, part
     return [b for b in bins if b]
 
 
-def _placed(pieces: DataFrame, groups: int, level: int, capacity: int) -> DataFrame:
-    """Packs ``id`` and ``length`` in some groups: sequence, offset, and whether the sequence is well filled."""
+def _placed(pieces: DataFrame, groups: int, first: int, capacity: int) -> DataFrame:
+    """Packs ``id`` and ``length`` in some groups: sequence, offset, and whether the sequence is well filled.
+
+    Sequences are numbered from ``first``, 2**20 numbers to a group.
+    """
     def pack(table: pa.Table) -> pa.Table:
         group, ids, lengths = table["group"][0].as_py(), table["id"].to_numpy(), table["length"].to_numpy()
         order = np.argsort(ids)
@@ -154,11 +158,11 @@ def _placed(pieces: DataFrame, groups: int, level: int, capacity: int) -> DataFr
         fill = np.diff(np.append(starts, lengths.sum()))
         return pa.table({
             "id": ids[items], "length": lengths[items], "offset": before - np.repeat(starts, sizes),
-            "sequence_id": np.repeat(np.arange(len(bins)), sizes) + (group << 20) + (level << 56),
+            "sequence_id": np.repeat(np.arange(len(bins)), sizes) + (group << 20) + first,
             "good": np.repeat(fill >= WELL_FILLED * capacity, sizes),
         })
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("id", F.lit(level)), F.lit(groups)))
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("id", F.lit(first)), F.lit(groups)))
     return grouped.groupBy("group").applyInArrow(pack, "id long, length long, offset long, sequence_id long, good boolean")
 
 
@@ -172,12 +176,16 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CA
     pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
     full = F.col("length") == capacity
     done = pieces.where(full).select(F.col("piece_id").alias("id"), F.lit(0).cast("long").alias("offset"), (-F.col("piece_id") - 1).alias("sequence_id"))
-    left, level = pieces.where(~full).select(F.col("piece_id").alias("id"), "length"), 0
+    left, first = pieces.where(~full).select(F.col("piece_id").alias("id"), "length"), 0
+    before = (left.count(), float("inf"))  # pieces left and their sequences
     while True:
-        groups = -(-left.count() // GROUP)
-        placed = stored(_placed(left, max(1, groups), level, capacity), "placed")
-        last = groups <= 1
-        done = done.union((placed if last else placed.where("good")).select("id", "offset", "sequence_id"))
-        if last:
+        groups = max(1, -(-before[0] // GROUP))
+        placed = stored(_placed(left.select("id", "length"), groups, first, capacity), "placed")
+        rest = placed.where("not good")
+        now = before if groups == 1 else tuple(rest.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first())
+        if now >= before:
+            # Packed in one group, or no better than in the round before, whose sequences then stay.
+            done = done.union((placed if groups == 1 else left).select("id", "offset", "sequence_id"))
             return pieces.join(done, pieces.piece_id == done.id).drop("id", "piece_id")
-        left, level = placed.where("not good").select("id", "length"), level + 1
+        done = done.union(placed.where("good").select("id", "offset", "sequence_id"))
+        left, before, first = rest, now, first + (groups << 20)

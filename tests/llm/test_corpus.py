@@ -73,6 +73,18 @@ def test_packing_keeps_all_tokens_and_fills_sequences(spark, tokenizer):
     assert max(sequences.values()) <= 64 and len(sequences) <= 1 + -(-sum(sequences.values()) // 64)
 
 
+def test_packing_ends_when_no_sequence_can_be_well_filled(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 20)
+    docs = spark.createDataFrame([(k, "a " * 39) for k in range(70)] + [(k, "a " * 23) for k in range(70, 80)], "doc_id long, text string")
+    rows = packing.pack(docs, tokenizer, capacity=64).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(80))
+    fill = {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert r.offset == fill.get(r.sequence_id, 0)
+        fill[r.sequence_id] = r.offset + r.length
+    assert sorted(fill.values()) == [40] * 60 + [64] * 10
+
+
 def test_local_search_empties_a_bin():
     import numpy as np
 
