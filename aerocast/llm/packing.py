@@ -102,42 +102,79 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(full: list[int], empty: list[int], room: int, lengths: np.ndarray) -> tuple[int, list[int], list[int]]:
-    """The step that moves most tokens, at most ``room``, from ``empty`` to ``full``: gain, given, taken."""
-    a, b = lengths[full], lengths[empty]
-    two = np.triu_indices(len(b), 1)
-    given = np.concatenate([b, b[two[0]] + b[two[1]]])
-    gain = given[:, None] - np.append(a, 0)  # the last column gives nothing back: a plain move
-    gain[gain > room] = 0
-    best = int(gain.argmax())
-    g, t = divmod(best, len(a) + 1)
-    out = [empty[g]] if g < len(b) else [empty[two[0][g - len(b)]], empty[two[1][g - len(b)]]]
-    return int(gain.flat[best]), out, [full[t]] if t < len(a) else []
-
-
-def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, partners: int = 32, passes: int = 20) -> list[list[int]]:
-    """Moves and swaps items between bins with room until no step, or no pass of ``passes``, is left.
-
-    Each bin, emptiest first, gives to the ``partners`` bins with most room among the fuller ones.
+class _Fuller:
+    """Bins with room by the lengths of their items; of each length, the bin with most room."""
+
+    def __init__(self, capacity: int) -> None:
+        self.places = np.arange(capacity + 1)
+        self.room = np.full(capacity + 1, -capacity - 1)  # length 0 stands for taking nothing back
+        self.bin = np.full(capacity + 1, -1)
+
+    def add(self, number: int, lengths: np.ndarray, room: int) -> None:
+        at = np.append(lengths, 0)
+        at = at[self.room[at] < room]
+        self.room[at], self.bin[at] = room, number
+
+    def remove(self, number: int) -> None:
+        self.room[self.bin == number] = -len(self.room)
+
+    def best(self, given: np.ndarray) -> tuple[int, int, int]:
+        """The exchange that moves most tokens: gain, index in ``given``, length taken back.
+
+        A bin with room r and an item of length t can take any g in exchange where t < g <= t + r.
+        The gain is largest for the smallest such t.
+        """
+        reach = np.maximum.accumulate(self.places + self.room)
+        taken = np.searchsorted(reach, given)
+        k = int((given - taken).argmax())
+        return int(given[k] - taken[k]), k, int(taken[k])
+
+
+def _given(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of one or two items of a bin, and the lengths of the two (0 for none)."""
+    one, n = np.unique(lengths, return_counts=True)
+    a, b = np.triu_indices(len(one))
+    two = (a != b) | (n[a] > 1)
+    pairs = np.stack([np.append(one, one[a[two]]), np.append(np.zeros_like(one), one[b[two]])])
+    return pairs.sum(axis=0), pairs
+
+
+def local_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """Moves and swaps items between bins with room until no step is left.
+
+    A step gives one or two items to a bin at least as full and takes at most one back, so that the
+    fuller bin gets fuller. The sum of squared fills rises with each step, so the search ends.
     """
+    bins = [list(b) for b in bins]
     fill = np.array([lengths[b].sum() for b in bins], np.int64)
-    for _ in range(passes):
-        improved = False
+    given: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # by bin, until its items change
+    improved = True
+    while improved:
+        improved, fuller = False, _Fuller(capacity)
         open_bins = np.flatnonzero((fill > 0) & (fill < capacity))
-        open_bins = open_bins[np.argsort(fill[open_bins], kind="stable")]
-        for k, low in enumerate(open_bins.tolist()):
-            for high in open_bins[k + 1 : k + 1 + partners].tolist():
-                if not bins[low] or fill[high] < fill[low] or len(bins[low]) > 200:
-                    continue
-                gain, given, taken = _exchange(bins[high], bins[low], int(capacity - fill[high]), lengths)
-                if gain > 0:
-                    bins[high] = [i for i in bins[high] if i not in taken] + given
-                    bins[low] = [i for i in bins[low] if i not in given] + taken
-                    fill[high] += gain
-                    fill[low] -= gain
-                    improved = True
-        if not improved:
-            break
+        for low in open_bins[np.argsort(-fill[open_bins], kind="stable")].tolist():
+            while bins[low]:
+                if low not in given:
+                    given[low] = _given(lengths[bins[low]])
+                sums, pairs = given[low]
+                gain, k, taken = fuller.best(sums)
+                if gain <= 0:
+                    break
+                high = int(fuller.bin[taken])
+                for n in pairs[:, k][pairs[:, k] > 0].tolist():
+                    bins[high].append(bins[low].pop(lengths[bins[low]].tolist().index(n)))
+                if taken:
+                    bins[low].append(bins[high].pop(lengths[bins[high]].tolist().index(taken)))
+                del given[low]
+                given.pop(high, None)
+                fill[high] += gain
+                fill[low] -= gain
+                improved = True
+                fuller.remove(high)
+                if fill[high] < capacity:
+                    fuller.add(high, lengths[bins[high]], int(capacity - fill[high]))
+            if bins[low]:
+                fuller.add(low, lengths[bins[low]], int(capacity - fill[low]))
     return [b for b in bins if b]
 
 

@@ -94,6 +94,17 @@ def test_local_search_empties_a_bin():
     assert len(bins) == 2 and max(lengths[b].sum() for b in bins) <= 10
 
 
+def test_local_search_looks_at_all_bins_and_items():
+    import numpy as np
+
+    # 300 fits nowhere until it changes places with 290 in the fullest bin; 290 then fits beside 710.
+    lengths = np.array([300, *range(710, 750), 290, 700])
+    assert len(packing.local_search([*([k] for k in range(41)), [41, 42]], lengths, 1000)) == 41
+    # 250 short items fit into the room of another bin.
+    lengths = np.array([1] * 250 + [740])
+    assert len(packing.local_search([list(range(250)), [250]], lengths, 1000)) == 1
+
+
 def test_shards_hold_every_row_once_and_grow_only_into_the_new_one(spark):
     rows = [(k % 900, f"text {k % 700}", "x") for k in range(1000)] + [(None, None, None), (5, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot string")
