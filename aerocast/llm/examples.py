@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from aerocast.llm.hashing import mixed, tokens
 from aerocast.llm.storage import small_side, unused_name
 
+#: Odd numbers that make independent hashes of one.
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
 
 def sampled(rows: DataFrame, label: str, per_class: int, seed: int = 42) -> DataFrame:
     """About ``per_class`` rows of each class at most, drawn at random; rows without a label go.
@@ -25,24 +28,32 @@ def sampled(rows: DataFrame, label: str, per_class: int, seed: int = 42) -> Data
 def with_texts(labels: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """The texts of the sampled ``labels``; the sample is small, so texts aren't shuffled for it.
 
-    Of near copies most go, since they would count the same evidence again and again.
+    Of near copies with the same label most go, since they would count the same evidence again and
+    again; the row with the smallest key stays.
     """
     rows = docs.select(key, text).join(small_side(labels.dropDuplicates([key])), key)
-    mark = unused_name(rows, "mark")
-    return rows.withColumn(mark, F.arrow_udf(lowest_pair, "long")(text)).dropDuplicates([mark]).drop(mark)
+    mark, first = unused_name(rows, "mark"), unused_name(rows, "first")
+    same = [F.col(c) for c in labels.columns if c != key]
+    marked = rows.withColumn(mark, F.arrow_udf(lowest_pairs, "binary")(text))
+    return marked.groupBy(mark, *same).agg(F.min(F.struct(key, text)).alias(first)).select(f"{first}.*", *same)
+
 
+def lowest_pairs(texts: pa.Array) -> pa.Array:
+    """The lowest of each of several hashes of two neighbouring words.
 
-def lowest_pair(texts: pa.Array) -> pa.Array:
-    """The lowest hash of two neighbouring words: near copies mostly share it, other texts hardly ever."""
-    low = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    Near copies mostly share all of them. Other texts may share one, if a common pair has a low
+    hash, but hardly ever all.
+    """
+    low = np.full((len(texts), len(_FACTORS)), np.iinfo(np.uint64).max, np.uint64)
     for t in tokens(texts):
         if not len(t.text):
             continue
         h = t.hashes()
         pairs = mixed(h + np.append(h[1:], h[:1]) * np.uint64(5))
         first = np.flatnonzero(np.append(True, t.text[1:] != t.text[:-1]))
-        low[t.text[first]] = np.minimum(low[t.text[first]], np.minimum.reduceat(pairs, first))
-    return pa.array(low.view(np.int64))
+        for k, factor in enumerate(_FACTORS):
+            low[t.text[first], k] = np.minimum(low[t.text[first], k], np.minimum.reduceat(mixed(pairs * factor), first))
+    return pa.array([row.tobytes() for row in low], pa.binary())
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:

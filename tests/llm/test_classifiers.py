@@ -84,5 +84,13 @@ def test_samples_are_bounded_and_leave_out_near_copies(spark):
     labels = spark.createDataFrame([(k, k % 10 == 0) for k in range(4000)] + [(None, None)], "doc_id long, good boolean")
     n = dict(examples.sampled(labels, "good", 400).groupBy("good").count().collect())
     assert n[True] == 400 and 300 < n[False] < 500
-    docs = spark.createDataFrame([(0, "a b c d e"), (1, "a b c d e"), (2, "x y z")], "doc_id long, text string")
-    assert examples.with_texts(labels, docs, "doc_id", "text").count() == 2
+    docs = spark.createDataFrame([(2, "a b c d e"), (1, "a b c d e"), (3, "x y z"), (10, "a b c d e")], "doc_id long, text string")
+    got = examples.with_texts(labels, docs, "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.text, r.good) for r in got) == [(1, "a b c d e", False), (3, "x y z", False), (10, "a b c d e", True)]
+
+
+def test_samples_keep_texts_that_share_only_a_common_phrase(spark):
+    rng = random.Random(8)
+    docs = [(k, "at the same time " + " ".join(f"w{rng.randint(0, 10**6)}" for _ in range(6))) for k in range(400)]
+    labels = spark.createDataFrame([(k, 0) for k in range(400)], "doc_id long, toxic int")
+    assert examples.with_texts(labels, spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text").count() > 390
