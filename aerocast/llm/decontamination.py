@@ -55,7 +55,8 @@ def similarity(a: str, b: str) -> Column:
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``key``, ``item``, first word (from 0), number of words and similarity of each passage found.
 
-    Of overlapping windows for one item the most similar counts. Empty and null texts, and items
+    Of overlapping windows for one item the most similar counts; an item that stands at several
+    places of a text gives a row for each. Empty and null texts, and items
     of fewer than five words, have no passages. Rows with equal keys and texts give one result.
     """
     items = benchmark.select(F.col(item).alias("item"), words(item_text).alias("w"))
@@ -81,6 +82,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     apart = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print")))
     pairs = near.join(small_side(lookup), ["n", "block", "value"]).where(apart <= RADIUS)
     pairs = pairs.withColumn("similarity", similarity("window", "wanted")).where(F.col("similarity") >= LEAST_SIMILARITY)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("first"), "n"))
-    pairs = pairs.groupBy("key", "text_hash", "item").agg(best.alias("best"))
-    return pairs.select(F.col("key").alias(key), F.col("item").alias(item), (-F.col("best.first")).alias("start"), F.col("best.n").alias("n_words"), "best.similarity")
+    ranked = F.sort_array(F.collect_set(F.struct((-F.col("similarity")).alias("rank"), "start", "n")))
+    pairs = pairs.groupBy("key", "text_hash", "item").agg(ranked.alias("ranked"))
+    overlaps = lambda kept, w: F.exists(kept, lambda k: F.abs(k["start"] - w["start"]) < w["n"])
+    best = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, w: F.when(overlaps(kept, w), kept).otherwise(F.concat(kept, F.array(w))))
+    pairs = pairs.select("key", "item", F.explode(best).alias("best"))
+    return pairs.select(F.col("key").alias(key), F.col("item").alias(item), "best.start", F.col("best.n").alias("n_words"), (-F.col("best.rank")).alias("similarity"))

@@ -35,6 +35,14 @@ def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     assert [(r.item_id, r.start, r.similarity) for r in got if r.doc_id == 0] == [(3, 50, 1.0)]
 
 
+def test_each_place_of_a_benchmark_item_is_found(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    edited = item.replace("w19", "other")
+    docs = spark.createDataFrame([(1, f"{item} {edited} {'x ' * 30} {item}")], "doc_id long, text string")
+    got = decontamination.find_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.start, r.n_words, r.similarity == 1) for r in got) == [(0, 20, True), (20, 20, False), (70, 20, True)]
+
+
 def test_archives_round_trip_and_random_access(spark):
     long = "é" * 600
     pages = [(1, "u", "short"), (2, "u", "short"), (3, "u", long), (5, "u", long), (4, None, long), (6, "a b\r\nX: y", None), (7, "u", "x\r\n\r\nWARC/1.1\r\n" * 200_000)]
