@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from aerocast.llm import decontamination, embeddings, examples, language, licences, packing, quality, sharding, simhash, toxicity, warc
+from aerocast.llm import (
+    decontamination, embeddings, examples, language, licences, neighbours, packing, phrases, quality, search, sharding, simhash, toxicity, warc,
+    whitening,
+)
+
+#: SQL that ranks the documents for each benchmark item, to compare with.
+RANKED_DOCUMENTS_SQL = (pathlib.Path(__file__).parent / "ranked_documents.sql").read_text(encoding="utf-8")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +94,45 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and the place."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to four whitened components of each usable embedding, fitted on the different vectors.
+
+    Entries count in steps of 1/256. ``deviation`` is null where the exact number exceeds 64 bits.
+    """
+    usable = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    rows = _table(spark, data_dir, "embeddings").where(usable).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("vector"))
+    model = whitening.fit(rows, "vector")
+    off = F.zip_with("vector", F.lit(model.sums.astype(int).tolist()).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n), x), s))
+    explained = F.lit((model.variances / (model.total_variance or 1.0)).tolist()).cast("array<double>")
+    return (whitening.with_whitened(rows, "vector", model)
+            .withColumn("deviation", F.aggregate(off, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrase fingerprints of each document and of a copy whose second half is the start of the next document.
+
+    ``near_edited`` and ``near_next`` say how like the document's fingerprint is to that of the copy and
+    of the next document, in falling order of ids.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"))
+    rows = neighbours.in_buckets(docs, "doc_id", "text").withColumn("fingerprint", phrases.fingerprint("text"))
+    rows = rows.withColumn("next", F.lead(F.struct("text", "fingerprint")).over(order)).where("not guest")
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.left("text", n - half), F.left("next.text", half))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("next"))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", phrases.fingerprint("edited").alias("edited_fingerprint"), "next")
+    return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                       phrases.likeness("fingerprint", "edited_fingerprint").alias("near_edited"), phrases.likeness("fingerprint", "next").alias("near_next"))
