@@ -127,12 +127,11 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("bucket").orderBy("guest", F.desc("doc_id"))
-    rows = neighbours.in_buckets(docs, "doc_id", "text").withColumn("fingerprint", phrases.fingerprint("text"))
-    rows = rows.withColumn("next", F.lead(F.struct("text", "fingerprint")).over(order)).where("not guest")
+    rows = neighbours.in_buckets(docs, "doc_id", "text").withColumn("next", F.lead("text").over(order)).where("not guest")
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.left("text", n - half), F.left("next.text", half))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", F.col("next.fingerprint").alias("next"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", phrases.fingerprint("edited").alias("edited_fingerprint"), "next")
-    return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                       phrases.likeness("fingerprint", "edited_fingerprint").alias("near_edited"), phrases.likeness("fingerprint", "next").alias("near_next"))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "text", F.concat(F.left("text", n - half), F.left("next", half)).alias("edited"), "next")
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), phrases.fingerprints("text", "edited", "next").alias("found"))
+    own, edited, following = (F.col("found")[k] for k in range(3))
+    return rows.select("doc_id", "n_chars", "edited_sha256", own.alias("fingerprint"), edited.alias("edited_fingerprint"),
+                       phrases.likeness(own, edited).alias("near_edited"), phrases.likeness(own, following).alias("near_next"))

@@ -47,4 +47,4 @@ def in_buckets(rows: DataFrame, key: str, text: str, bucket: str = "bucket", gue
         pairs = pa.StructArray.from_arrays([pa.array(where, pa.int32()), pa.array(is_guest)], ["bucket", "guest"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
 
-    return rows.select("*", F.inline(buckets_of(_place(key))).alias(bucket, guest)).repartition(F.col(bucket))
+    return rows.select("*", F.inline(buckets_of(_place(key))).alias(bucket, guest))

@@ -8,6 +8,8 @@ random sample of it, and all hashes of a short text.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -29,17 +31,22 @@ def phrases(text: str) -> set[str]:
     return known
 
 
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    out = []
-    for text in texts:
-        hashes = np.fromiter(map(xxh32_intdigest, phrases(text.as_py() or "")), ">u4")
-        out.append(np.unique(hashes)[:HASHES].astype(">u4").tobytes().hex())
-    return pa.array(out, pa.string())
+@lru_cache(maxsize=8)
+def _fingerprint(text: str | None) -> str:
+    hashes = np.fromiter(map(xxh32_intdigest, phrases(text or "")), np.uint32)
+    return np.unique(hashes)[:HASHES].astype(">u4").tobytes().hex()
+
 
+def fingerprints(*texts: Column | str) -> Column:
+    """An array with the fingerprint of each of some texts.
+
+    It is the lowest hashes of the phrases as hexadecimal text in rising order, empty for an empty or
+    null text. A text that comes again in the next row is parsed once.
+    """
+    def of_rows(*columns: pa.Array) -> pa.Array:
+        return pa.array(([_fingerprint(text.as_py()) for text in row] for row in zip(*columns)), pa.list_(pa.string()))
 
-def fingerprint(text: Column | str) -> Column:
-    """The lowest hashes of the phrases, as hexadecimal text in rising order; empty for an empty or null text."""
-    return F.arrow_udf(_fingerprints, "string")(text)
+    return F.arrow_udf(of_rows, "array<string>")(*texts)
 
 
 def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerocast.llm import jobs, neighbours, phrases, search, whitening
 
@@ -101,8 +102,8 @@ def test_phrases_and_likeness(spark):
     text = lambda n: " ".join(rng.choice("abcdefgh") * rng.randint(1, 3) + str(rng.randint(0, 99)) for _ in range(n))
     long, short = text(3000), text(20)
     pairs = [(long, long), (long, long[: len(long) // 2] + text(1500)), (long, text(3000)), (short, short[:50] + "!"), ("", ""), ("", "a"), (None, ""), ("spam" * 50_000, "é"), (long, short)]
-    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", phrases.fingerprint("a").alias("x"), phrases.fingerprint("b").alias("y"))
-    for r in rows.select("*", phrases.likeness("x", "y").alias("likeness")).collect():
+    rows = spark.createDataFrame(pairs, "a string, b string").withColumn("found", phrases.fingerprints("a", "b"))
+    for r in rows.withColumn("likeness", phrases.likeness(F.col("found")[0], F.col("found")[1])).collect():
         a, b = phrases.phrases(r.a or ""), phrases.phrases(r.b or "")
         share = len(a & b) / len(a | b) if a | b else 1.0
         assert abs(r.likeness - share) < (1e-9 if len(a | b) <= phrases.HASHES else 0.15)
