@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Bytes of text that one bucket holds, roughly.
-BUCKET = 8 << 20
+BUCKET = 1 << 20
 #: The driver keeps one bound for each bucket; beyond this number, buckets grow instead.
 MOST_BUCKETS = 100_000
 #: Sampled keys for each bucket, from which its bounds are taken.
@@ -24,7 +24,8 @@ def in_buckets(rows: DataFrame, key: str, text: str, bucket: str = "bucket", gue
     Order runs from the greatest whole-number ``key`` to the smallest, with null last; after the last
     row comes the first again. In each ``bucket`` the row marked ``guest`` follows all others, so a
     window over ``bucket``, ordered by ``guest`` and falling key, finds the next row of each row.
-    Drop guests afterwards. Keys must be nearly unique, since rows of one key share a bucket.
+    Such a window needs no further shuffle. Drop guests afterwards. Keys must be nearly unique, since rows
+    of one key share a bucket.
     """
     n, size, greatest = rows.agg(F.count("*"), F.sum(F.octet_length(text)), F.max(_place(key))).first()
     buckets = min(1 + (size or 0) // BUCKET, MOST_BUCKETS)
@@ -47,4 +48,4 @@ def in_buckets(rows: DataFrame, key: str, text: str, bucket: str = "bucket", gue
         pairs = pa.StructArray.from_arrays([pa.array(where, pa.int32()), pa.array(is_guest)], ["bucket", "guest"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
 
-    return rows.select("*", F.inline(buckets_of(_place(key))).alias(bucket, guest))
+    return rows.select("*", F.inline(buckets_of(_place(key))).alias(bucket, guest)).repartitionByRange(F.col(bucket))
