@@ -27,9 +27,9 @@ from aerocast.operators.models import ForestSettings, read_catalog, score_statio
 from aerocast.operators.reshape import WEATHER_COLUMNS, pivot_weather as pivot
 from aerocast.operators.reshape import unpivot_hours as unpivot
 from aerocast.plans import backfill, ingest, training
-from aerocast.plans.publish import publish
+from aerocast.plans.publish import publish, publish_slices
 from aerocast.session import run_dir
-from aerocast.sources import feeds, sinks
+from aerocast.sources import feeds, landing, sinks
 from aerocast.sources.tables import AIR_MEASUREMENTS, WEATHER_FEED, TRAFFIC_READINGS, Tables
 
 AS_OF = ingest.DEFAULT_AS_OF
@@ -310,14 +310,14 @@ def clean_traffic(spark, data_dir) -> DataFrame:
 def hourly_dataset(spark, data_dir, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
     """The hourly ingestion job, published under the newest complete snapshot.
 
-    Fails when no snapshot has all three feeds.  Rerunning a stamp replaces
-    its partition.
+    Fails when no snapshot has all three feeds.  Rerunning a stamp replaces its rows, also when
+    none are left.
     """
     t = _tables(spark, data_dir)
     stamp = feeds.latest_snapshot(t.air_measurements, t.weather_feed, t.traffic_readings) \
         .collect()[0]["snapshot"]
     table = ingest.hourly_dataset(t, as_of).withColumn("stamp", F.lit(stamp))
-    out = publish(table, out_dir or run_dir(spark, "hourly"), partition_by=["stamp"])
+    out = publish_slices(table, out_dir or run_dir(spark, "hourly"), "stamp", [stamp])
     return out.where(F.col("stamp") == stamp).drop("stamp")
 
 
@@ -540,15 +540,15 @@ def parquet_roundtrip(spark, data_dir) -> DataFrame:
 def land_feeds(spark, data_dir, root: str) -> None:
     """Land the three feeds under ``root/{air,meteo,traffic}/year=/month=/day=/time=``."""
     t = _tables(spark, data_dir)
-    sinks.write_snapshots(t.air_measurements, root, "air")
-    sinks.write_snapshots(t.weather_feed, root, "meteo")
-    sinks.write_snapshots(t.traffic_readings, root, "traffic")
+    landing.write_snapshots(t.air_measurements, root, "air")
+    landing.write_snapshots(t.weather_feed, root, "meteo")
+    landing.write_snapshots(t.traffic_readings, root, "traffic")
 
 
 def read_landed(spark, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (sinks.read_snapshots(spark, root, "air", AIR_MEASUREMENTS),
-            sinks.read_snapshots(spark, root, "meteo", WEATHER_FEED),
-            sinks.read_snapshots(spark, root, "traffic", TRAFFIC_READINGS))
+    return (landing.read_snapshots(spark, root, "air", AIR_MEASUREMENTS),
+            landing.read_snapshots(spark, root, "meteo", WEATHER_FEED),
+            landing.read_snapshots(spark, root, "traffic", TRAFFIC_READINGS))
 
 
 def write_snapshots(spark, data_dir) -> DataFrame:
@@ -556,10 +556,10 @@ def write_snapshots(spark, data_dir) -> DataFrame:
     root = run_dir(spark, "landing")
     land_feeds(spark, data_dir, root)
     air, meteo, traffic = read_landed(spark, root)
-    parts = [df.select(F.lit(name).alias("feed"), *sinks.SNAPSHOT_PARTS)
+    parts = [df.select(F.lit(name).alias("feed"), *landing.SNAPSHOT_PARTS)
              for name, df in (("air", air), ("meteo", meteo), ("traffic", traffic))]
     landed = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return landed.groupBy("feed", *sinks.SNAPSHOT_PARTS).agg(F.count(F.lit(1)).alias("rows"))
+    return landed.groupBy("feed", *landing.SNAPSHOT_PARTS).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def merge_air_revisions(spark, data_dir) -> DataFrame:

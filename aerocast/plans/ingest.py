@@ -32,6 +32,7 @@ from aerocast.operators.spatial import (
     air_station_points, nearest_join, sensor_points, station_sensor_pairs,
     weather_station_points,
 )
+from aerocast.sources.landing import LandedTables
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 LIVE_WINDOW_HOURS = 48
@@ -294,9 +295,12 @@ def hourly_dataset(tables, as_of=DEFAULT_AS_OF, window_hours: int = LIVE_WINDOW_
 
     ``tables`` exposes the six feeds as attributes (see
     :class:`aerocast.sources.tables.Tables`).  Rows missing the reading or
-    any weather value are dropped.
+    any weather value are dropped.  Of landed feeds, only the deliveries that
+    hold an hour of the window are read.
     """
     cutoff = _cutoff(as_of, window_hours)
+    if isinstance(tables, LandedTables):
+        tables = tables.covering(cutoff)
     air = clean_air(tables.air_measurements, tables.air_stations, as_of, window_hours)
     weather = clean_weather(tables.weather_feed, tables.weather_stations, as_of, window_hours)
     fused = join_air_weather(air, weather, tables.air_stations)

@@ -9,18 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-            mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` and return it read back with the same schema.
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table under ``path`` with ``df`` and return it read back with the same schema.
 
-    With ``partition_by``, dynamic partition overwrite replaces only the
-    partitions present in ``df``, so rerunning a slice never duplicates it.
+    A partition that ``df`` has no rows for is gone afterwards.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def publish_slices(df: DataFrame, path: str, column: str, slices: Sequence[str]) -> DataFrame:
+    """Replace some slices of the table under ``path`` and return the whole table read back.
+
+    A slice holds the rows with one text value of ``column``; ``df`` must have rows of ``slices``
+    only.  One that ``df`` has no rows for is left without rows, so that a rerun never keeps what an
+    earlier run found.  Other slices stay as they are.
+    """
+    spark, written = df.sparkSession, Observation()
+    (df.observe(written, F.collect_set(column).alias("slices"))
+     .write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(path))
+    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    emptied = sorted(set(slices) - set(written.get["slices"]))
+    if emptied:
+        rest = T.StructType([f for f in df.schema if f.name != column])
+        for row in _slices_with_rows(table, column, emptied):
+            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={row}")
+        table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    return table
+
+
+def _slices_with_rows(table: DataFrame, column: str, among: Sequence[str]) -> list[str]:
+    return [r[0] for r in table.where(F.col(column).isin(list(among))).select(column).distinct().collect()]
+
+
+def read_table(spark, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one if nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

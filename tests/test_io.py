@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerocast.operators import monitoring
-from aerocast.plans.publish import publish
+from aerocast.plans.publish import publish, publish_slices
 from aerocast.session import run_dir
-from aerocast.sources import feeds, sinks
+from aerocast.sources import feeds, landing, sinks
 from aerocast.sources.tables import AIR_MEASUREMENTS, FORECAST_LOG, TRAFFIC_READINGS, WEATHER_FEED
 from aerocast.streaming import summaries
 
@@ -86,6 +86,18 @@ def test_publish_partitioned_round_trip_is_exact(spark, folder):
     assert again.count() == df.count()
 
 
+def test_publishing_replaces_whole_tables_and_single_slices(spark, folder):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "stamp string, n int")
+    publish(rows, f"{folder}/whole", partition_by=["stamp"])
+    assert [tuple(r) for r in publish(rows.where("n = 3"), f"{folder}/whole", partition_by=["stamp"]).collect()] == [("b", 3)]
+    assert publish_slices(rows.limit(0), f"{folder}/slices", "stamp", ["a"]).count() == 0
+    publish_slices(rows, f"{folder}/slices", "stamp", ["a", "b", "c"])
+    # Run again, slice a has a single row left and slice b none.
+    again = publish_slices(rows.where("n = 2"), f"{folder}/slices", "stamp", ["a", "b", "c"])
+    assert [tuple(r) for r in again.collect()] == [("a", 2)]
+    assert publish_slices(rows.where("n = 3"), f"{folder}/slices", "stamp", ["b"]).count() == 2
+
+
 def test_append_predictions_creates_the_table_and_keeps_copies(spark, folder):
     target = f"{folder}/predictions"
     empty = spark.createDataFrame([], FORECAST_LOG)
@@ -125,21 +137,21 @@ def test_landed_snapshots_keep_text_partitions_and_scan_one_stamp(spark, folder)
     traffic = spark.createDataFrame(
         [("20250702_080512", "02/07/2025 08:00:00", 1, "1", "1", "1", "0", "N")] * 3, TRAFFIC_READINGS)
     meteo = spark.createDataFrame([("20250702_090100", [])], WEATHER_FEED)
-    sinks.write_snapshots(air, folder, "air")
-    sinks.write_snapshots(traffic, folder, "traffic")
-    sinks.write_snapshots(meteo, folder, "meteo")
-    landed = sinks.read_snapshots(spark, folder, "air", AIR_MEASUREMENTS)
+    landing.write_snapshots(air, folder, "air")
+    landing.write_snapshots(traffic, folder, "traffic")
+    landing.write_snapshots(meteo, folder, "meteo")
+    landed = landing.read_snapshots(spark, folder, "air", AIR_MEASUREMENTS)
     assert sorted(r["time"] for r in landed.select("time").collect()) == ["0805", "0901"]
     assert os.path.isdir(f"{folder}/air/year=2025/month=07/day=02/time=0805")
-    counts = feeds.scan_snapshot(landed, sinks.read_snapshots(spark, folder, "meteo", WEATHER_FEED),
-                                 sinks.read_snapshots(spark, folder, "traffic", TRAFFIC_READINGS),
+    counts = feeds.scan_snapshot(landed, landing.read_snapshots(spark, folder, "meteo", WEATHER_FEED),
+                                 landing.read_snapshots(spark, folder, "traffic", TRAFFIC_READINGS),
                                  "20250702_080512")
     assert {r["feed"]: r["rows"] for r in counts.collect()} == {"air": 1, "meteo": 0, "traffic": 3}
     many = feeds.stamps_partition_filter(["20250702_080512", "20250702_090100", "20250703_000000"])
     assert landed.where(many).count() == 2
     assert landed.where(feeds.stamps_partition_filter(["20250702_090100"])).count() == 1
-    sinks.write_snapshots(air.where(F.col("snapshot") == "20250702_080512"), folder, "air")
-    assert sinks.read_snapshots(spark, folder, "air", AIR_MEASUREMENTS).count() == 2
+    landing.write_snapshots(air.where(F.col("snapshot") == "20250702_080512"), folder, "air")
+    assert landing.read_snapshots(spark, folder, "air", AIR_MEASUREMENTS).count() == 2
 
 
 def test_streaming_summary_equals_batch_and_survives_restart(spark, folder):
