@@ -36,7 +36,6 @@ AS_OF = ingest.DEFAULT_AS_OF
 CHART_STATION = 28001002
 UNPIVOT_COLUMNS = ["snapshot", "estacion", "magnitud", "punto_muestreo", "ano", "mes", "dia",
                    "hora", "valor", "validacion"]
-AIR_COLUMNS = [f.name for f in AIR_MEASUREMENTS.fields]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -570,8 +569,8 @@ def merge_air_revisions(spark, data_dir) -> DataFrame:
     """
     air = _tables(spark, data_dir).air_measurements
     target = run_dir(spark, "air_current")
-    current = sinks.merge_air_revisions(None, air, target, AIR_COLUMNS)
-    return sinks.merge_air_revisions(current, air, target, AIR_COLUMNS)
+    sinks.merge_air_revisions(air, target)
+    return sinks.merge_air_revisions(air, target)
 
 
 def reading_completeness(spark, data_dir) -> DataFrame:

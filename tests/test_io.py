@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
+import random
 import uuid
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from aerocast.operators import monitoring
 from aerocast.plans.publish import publish, publish_slices
 from aerocast.session import run_dir
-from aerocast.sources import feeds, landing, sinks
+from aerocast.sources import feeds, landing, sinks, versions
 from aerocast.sources.tables import AIR_MEASUREMENTS, FORECAST_LOG, TRAFFIC_READINGS, WEATHER_FEED
 from aerocast.streaming import summaries
 
@@ -115,20 +117,41 @@ def _day(snapshot, dia, h01):
 
 
 def test_merge_revisions_is_idempotent_and_order_free(spark, folder):
-    cols = [f.name for f in AIR_MEASUREMENTS.fields]
     a = spark.createDataFrame([_day("20250702_010000", 1, "5"), _day("20250702_010000", 1, "5"),
                                _day("20250702_010000", 2, "7")], AIR_MEASUREMENTS)
     b = spark.createDataFrame([_day("20250710_010000", 1, "6"), _day("20250710_010000", 1, "4")],
                               AIR_MEASUREMENTS)
-    t1, t2 = f"{folder}/one", f"{folder}/two"
-    ab = sinks.merge_air_revisions(sinks.merge_air_revisions(None, a, t1, cols), b, t1, cols)
-    ba = sinks.merge_air_revisions(sinks.merge_air_revisions(None, b, t2, cols), a, t2, cols)
-    key = lambda r: (r["dia"], r["snapshot"], r["h01"])
-    assert sorted(map(key, ab.collect())) == sorted(map(key, ba.collect()))
-    assert sorted(map(key, ab.collect())) == [(1, "20250710_010000", "4"), (2, "20250702_010000", "7")]
-    again = sinks.merge_air_revisions(ab, b, t1, cols)
-    assert sorted(map(key, again.collect())) == sorted(map(key, ab.collect()))
-    assert sinks.latest_version(spark, t1) == 2
+    for target, batches in ((f"{folder}/one", (a, b, b)), (f"{folder}/two", (b, a, a.limit(0)))):
+        for batch in batches:
+            merged = sinks.merge_air_revisions(batch, target)
+        for table in (merged, sinks.read_current(spark, target)):
+            assert table.columns == AIR_MEASUREMENTS.names
+            assert sorted((r["dia"], r["snapshot"], r["h01"]) for r in table.collect()) == [
+                (1, "20250710_010000", "4"), (2, "20250702_010000", "7")]
+
+
+def test_a_merge_writes_only_its_months_and_a_stopped_one_is_invisible(spark, folder, monkeypatch):
+    def day(snapshot, mes, h01):
+        return (*_day(snapshot, 3, h01)[:7], mes, *_day(snapshot, 3, h01)[8:])
+
+    months = [day("20251001_010000", mes, "5") for mes in (7, 8, 9, None)]
+    sinks.merge_air_revisions(spark.createDataFrame(months, AIR_MEASUREMENTS), folder)
+    first = set(pathlib.Path(folder).glob("months/*/ano=*/mes=*"))
+    revised = spark.createDataFrame([day("20251002_010000", 8, "6"), day("20251002_010000", None, "6")], AIR_MEASUREMENTS)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sinks.merge_air_revisions(revised, folder)
+    assert {r["h01"] for r in sinks.read_current(spark, folder).collect()} == {"5"}
+    stopped = set(pathlib.Path(folder).glob("months/*/ano=*/mes=*"))
+    merged = sinks.merge_air_revisions(revised, folder)
+    assert sorted((r["mes"] or 0, r["h01"]) for r in merged.collect()) == [(0, "6"), (7, "5"), (8, "6"), (9, "5")]
+    written = set(pathlib.Path(folder).glob("months/*/ano=*/mes=*")) - stopped
+    assert len(first) == 4 and sorted(p.name for p in written) == ["mes=8", "mes=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_landed_snapshots_keep_text_partitions_and_scan_one_stamp(spark, folder):
@@ -164,8 +187,29 @@ def test_streaming_summary_equals_batch_and_survives_restart(spark, folder):
     second.write.mode("append").parquet(source)
     summaries.run_station_alerts(spark, source, ckpt, out)
     summaries.run_station_alerts(spark, source, ckpt, out)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select(
-        "estacion", "predictions", "alerts", "last_timestamp").collect())
+    got = sorted(tuple(r) for r in summaries.read_station_alerts(spark, out).collect())
     want = sorted(tuple(r) for r in monitoring.station_summary(monitoring.error_alerts(log)).select(
         "estacion", "predictions", "alerts", "last_timestamp").collect())
     assert got == want
+
+
+def test_summary_state_does_not_grow_with_distinct_errors(spark, folder):
+    rng = random.Random(3)
+    rows = [(1 + k % 2, 12, TS(2025, 7, 1), TS(2025, 7, 1), 50.0, 50.0 + 40 * rng.random() ** 3) for k in range(6000)]
+    rows += [(1, 12, TS(2025, 7, 2), TS(2025, 7, 2), None, 1.0), (2, 12, TS(2025, 7, 3), TS(2025, 7, 2), 5.0, 5.0), (3, 12, TS(2025, 7, 3), TS(2025, 7, 2), 5.0, None)]
+    log = spark.createDataFrame(rows, FORECAST_LOG).repartition(4)
+    log.write.parquet(f"{folder}/src")
+    summaries.run_station_alerts(spark, f"{folder}/src", f"{folder}/ckpt", f"{folder}/out", files_per_batch=1)
+    want = monitoring.station_summary(monitoring.error_alerts(log))
+    assert sorted(map(tuple, summaries.read_station_alerts(spark, f"{folder}/out").collect())) == sorted(map(tuple, want.collect()))
+    last = versions.latest_version(spark, f"{folder}/out/state")
+    state = versions.read_version(spark, f"{folder}/out/state", summaries.STATE_SCHEMA, last)
+    # Errors within a factor of a million lie in 160 ranges.
+    assert last >= 3 and log.select("y_pred").distinct().count() > 5900 and state.count() < 2 * 200
+
+
+def test_error_ranges_keep_the_order_of_errors(spark):
+    errors = [0.0, 5e-324, 0.1, 0.3, 0.5, 1.0, 1.0000000000000002, 7.999999999999999, 8.0, 1e300]
+    rows = spark.createDataFrame([(e,) for e in errors], "error double").select("error", summaries.error_range(F.col("error")).alias("n"))
+    numbers = [r["n"] for r in rows.orderBy("error").collect()]
+    assert numbers == sorted(numbers) and len(set(numbers)) >= 7
