@@ -23,10 +23,11 @@ from aerocast.functions.timefmt import (
     floor_feed_time as floor_time, parse_feed_time,
 )
 from aerocast.operators import cleaning, features as feats, monitoring, spatial
+from aerocast.operators.forecast import day_ahead
 from aerocast.operators.models import ForestSettings, read_catalog, score_stations as score
 from aerocast.operators.reshape import WEATHER_COLUMNS, pivot_weather as pivot
 from aerocast.operators.reshape import unpivot_hours as unpivot
-from aerocast.plans import backfill, ingest, training
+from aerocast.plans import backfill, ingest, scoring, training
 from aerocast.plans.publish import publish, publish_slices
 from aerocast.session import run_dir
 from aerocast.sources import feeds, landing, sinks
@@ -454,6 +455,21 @@ def inference(spark, data_dir, as_of=AS_OF, created_at=None, predictions: str |
     return training.inference(_tables(spark, data_dir), res.catalog_path, path, as_of, created_at)
 
 
+def day_ahead_forecast(spark, data_dir) -> DataFrame:
+    """Forecasts of each modelled station for the next 24 hours, with the error to expect at each distance."""
+    split = training.modelled_split(historical_rows(spark, data_dir), _tables(spark, data_dir).station_labels)
+    rows = publish(split.select("estacion", "magnitud", "timestamp", "valor", "valor_roll24", "split"), run_dir(spark, "day_ahead"))
+    return day_ahead(rows)
+
+
+def monthly_backtest(spark, data_dir, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The monthly retraining replayed over the past, compared with repeating the last reading."""
+    rows = cleaning.select_series(feature_table(spark, data_dir), _tables(spark, data_dir).station_labels)
+    work = run_dir(spark, "backtest")
+    rows = rows.select("estacion", "magnitud", "timestamp", "valor", *feats.MODEL_INPUTS)
+    return publish(training.monthly_backtest(rows, work, settings=settings), f"{work}/scores")
+
+
 # --- prediction log and monitoring ------------------------------------------------------------
 
 def _alerts(spark, data_dir) -> DataFrame:
@@ -505,6 +521,24 @@ def latest_predictions(spark, data_dir) -> DataFrame:
     return monitoring.latest_predictions(_tables(spark, data_dir).forecast_log)
 
 
+def recheck_alerts(spark, data_dir) -> DataFrame:
+    """Logged forecasts judged again with today's corrected readings."""
+    t = _tables(spark, data_dir)
+    return monitoring.recheck_alerts(t.forecast_log, ingest.air_hours(t.air_measurements))
+
+
+def rescore_log(spark, data_dir, hourly_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """The prediction log rebuilt from the published hourly tables and the saved station models.
+
+    Without ``hourly_dir`` the hourly tables are published first.
+    """
+    if hourly_dir is None:
+        hourly_dir = run_dir(spark, "backfill")
+        backfill_hourly(spark, data_dir, hourly_dir)
+    catalog = read_catalog(spark, trained(spark, data_dir).catalog_path)
+    return scoring.rescore_log(spark, hourly_dir, catalog, log_dir or run_dir(spark, "rescored"))
+
+
 def scan_predictions(spark, data_dir) -> DataFrame:
     """The whole prediction log with absolute errors, newest hour first."""
     return monitoring.scan_predictions(_tables(spark, data_dir).forecast_log)
@@ -580,6 +614,13 @@ def reading_completeness(spark, data_dir) -> DataFrame:
     return completeness(_tables(spark, data_dir).air_measurements)
 
 
+def quarantine_readings(spark, data_dir) -> DataFrame:
+    """Faulty delivered values set aside in a table of their own, counted per feed, station and reason."""
+    from aerocast.operators.quality import count_refused, refused_readings
+
+    return count_refused(publish(refused_readings(_tables(spark, data_dir)), run_dir(spark, "quarantine")))
+
+
 def late_revision_report(spark, data_dir) -> DataFrame:
     """Per station and magnitude: re-delivered and revised days and the size of the corrections."""
     from aerocast.operators.quality import late_revision_report as revisions

@@ -132,6 +132,23 @@ def latest_predictions(log: DataFrame) -> DataFrame:
                        "__b.y_pred")
 
 
+def recheck_alerts(log: DataFrame, readings: DataFrame) -> DataFrame:
+    """Past forecasts judged by the readings logged at the time and by those valid today.
+
+    ``readings`` has ``estacion, magnitud, timestamp, valor``, one row for each hour.  One row per station,
+    magnitude and hour of the log, the latest run's.  ``y_now`` is null where the reading has been
+    withdrawn; ``alerta`` and ``alerta_now`` each use the station's mean error of their own kind.
+    """
+    keys = ["estacion", "magnitud", "timestamp"]
+    rows = latest_predictions(log).join(readings.select(*keys, F.col("valor").alias("y_now")), keys, "left")
+    rows = rows.withColumns({"error": F.abs(F.col("y_real") - F.col("y_pred")), "error_now": F.abs(F.col("y_now") - F.col("y_pred"))})
+    means = rows.groupBy("estacion").agg(F.avg("error").alias("__mean"), F.avg("error_now").alias("__mean_now"))
+    alert = lambda error, mean: F.coalesce(F.col(error) > 2 * F.col(mean), F.lit(False))
+    return rows.join(means, "estacion").select(
+        *keys, "y_pred", "y_real", "y_now", "error", "error_now",
+        alert("error", "__mean").alias("alerta"), alert("error_now", "__mean_now").alias("alerta_now"))
+
+
 def scan_predictions(log: DataFrame) -> DataFrame:
     """The whole log with its absolute error, newest hour first."""
     return with_error(log).select(*LOG_COLUMNS, "error").orderBy(F.col("timestamp").desc())

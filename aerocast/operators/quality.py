@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.functions.parsing import parse_reading
-from aerocast.functions.timefmt import day_start
-from aerocast.operators.cleaning import DAY_KEY, current_day_records
+from aerocast.functions.parsing import parse_int, parse_reading
+from aerocast.functions.timefmt import day_start, parse_feed_time
+from aerocast.operators.cleaning import DAY_KEY, current_day_records, weather_records
 from aerocast.operators.reshape import unpivot_hours
+from aerocast.sources.tables import FLAG_FIELDS, VALUE_FIELDS
 
 
 def reading_completeness(measurements: DataFrame) -> DataFrame:
@@ -35,6 +39,67 @@ def reading_completeness(measurements: DataFrame) -> DataFrame:
     )
 
 
+def _reasons(**tests: Column) -> Column:
+    """The names of the tests that are true, as an array."""
+    named = F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()])
+    return F.filter(named, lambda name: name.isNotNull())
+
+
+def _with_known(rows: DataFrame, station: Column, catalog: DataFrame, code: str) -> DataFrame:
+    """Adds the parsed ``estacion`` and whether the catalogue has it; copies in the catalogue don't matter."""
+    codes = catalog.select(F.col(code).alias("__code")).distinct()
+    rows = rows.withColumn("__station", station)
+    return (rows.join(codes, F.col("__station") == F.col("__code"), "left")
+            .withColumn("__known", F.col("__code").isNotNull()).drop("__code"))
+
+
+def _refused_hours(feed: str, records: DataFrame, magnitude: Column) -> DataFrame:
+    """The faulty ones of each record's 24 hours."""
+    date = day_start(*[parse_int(c) for c in ("ano", "mes", "dia")])
+    codes = [F.col(c).cast("string").alias(c) for c in ("estacion", "magnitud", "ano", "mes", "dia")]
+    record = dict(station=~F.col("__known"), date=date.isNull(), magnitude=magnitude.isNull())
+
+    def hour(n: int, value: str, flag: str) -> Column:
+        valid = F.coalesce(F.col(flag) == "V", F.lit(False))
+        reasons = _reasons(flag=~valid & ~F.coalesce(F.col(flag) == "N", F.lit(False)),
+                           value=valid & parse_reading(value).isNull(), **record)
+        return F.struct(F.lit(n).alias("hora"), reasons.alias("reasons"), F.col(value).alias("valor"), F.col(flag).alias("validacion"))
+
+    hours = F.array(*[hour(n + 1, *fields) for n, fields in enumerate(zip(VALUE_FIELDS, FLAG_FIELDS))])
+    refused = F.filter(hours, lambda h: F.size(h["reasons"]) > 0)
+    rows = records.select("snapshot", "__station", F.struct(*codes).alias("__record"), F.explode(refused).alias("__hour"))
+    original = F.to_json(F.struct("__record.*", "__hour.hora", "__hour.valor", "__hour.validacion"), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(feed).alias("feed"), F.col("__station").alias("estacion"), "snapshot",
+                       F.col("__hour.reasons").alias("reasons"), original.alias("original"))
+
+
+def refused_readings(tables) -> DataFrame:
+    """Every faulty delivered value of the three feeds: ``feed, estacion, snapshot, reasons, original``.
+
+    Judged are each hour of an air or weather record and each traffic row, over all deliveries.
+    ``reasons`` is an array of: ``flag`` (neither ``V`` nor ``N``), ``value`` (unreadable although valid),
+    ``date`` (unreadable or impossible), ``magnitude`` (unreadable) and ``station`` (missing, unreadable or
+    not in the feed's catalogue).  ``original`` keeps the delivered texts as JSON.
+    """
+    air = _with_known(tables.air_measurements, F.col("estacion"), tables.air_stations, "codigo_corto")
+    weather = _with_known(weather_records(tables.weather_feed), parse_int("estacion", "bigint"), tables.weather_stations, "codigo_corto")
+    traffic = _with_known(tables.traffic_readings, F.col("idelem"), tables.traffic_sensors, "id")
+    values = ["intensidad", "ocupacion", "carga"]
+    unreadable = reduce(or_, [parse_reading(c).isNull() for c in values])
+    reasons = _reasons(value=unreadable, date=parse_feed_time("fecha_hora").isNull(), station=~F.col("__known"))
+    rows = traffic.select(F.lit("traffic").alias("feed"), F.col("__station").alias("estacion"), "snapshot", reasons.alias("reasons"),
+                          F.to_json(F.struct("idelem", "fecha_hora", *values), {"ignoreNullFields": "false"}).alias("original"))
+    return (_refused_hours("air", air, F.col("magnitud")).unionByName(_refused_hours("meteo", weather, parse_int("magnitud")))
+            .unionByName(rows.where(F.size("reasons") > 0)))
+
+
+def count_refused(refused: DataFrame) -> DataFrame:
+    """Per feed, station and reason: how many values were refused, and the latest delivery with one."""
+    rows = refused.select("feed", "estacion", F.explode("reasons").alias("reason"), "snapshot")
+    return rows.groupBy("feed", "estacion", "reason").agg(
+        F.count(F.lit(1)).alias("units"), F.max("snapshot").alias("last_snapshot"))
+
+
 def late_revision_report(measurements: DataFrame) -> DataFrame:
     """Per station and magnitude, how much re-deliveries changed the day records.
 
