@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerocast.session import materialize
+
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table under ``path`` with ``df`` and return it read back with the same schema.
@@ -31,24 +33,22 @@ def publish_slices(df: DataFrame, path: str, column: str, slices: Sequence[str])
     only.  One that ``df`` has no rows for is left without rows, so that a rerun never keeps what an
     earlier run found.  Other slices stay as they are.
     """
-    spark, written = df.sparkSession, Observation()
-    (df.observe(written, F.collect_set(column).alias("slices"))
-     .write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(path))
-    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    emptied = sorted(set(slices) - set(written.get["slices"]))
+    spark = df.sparkSession
+    named = F.col(column).isin(list(slices))
+    stored = read_table(spark, path, df.schema).where(named).select(column).distinct()
+    emptied = [r[0] for r in stored.collect()]
     if emptied:
-        rest = T.StructType([f for f in df.schema if f.name != column])
-        for row in _slices_with_rows(table, column, emptied):
-            spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={row}")
-        table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    return table
-
-
-def _slices_with_rows(table: DataFrame, column: str, among: Sequence[str]) -> list[str]:
-    return [r[0] for r in table.where(F.col(column).isin(list(among))).select(column).distinct().collect()]
+        df = materialize(df)
+        left = {r[0] for r in df.select(column).distinct().collect()}
+        emptied = sorted(set(emptied) - left)
+    df.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(path)
+    rest = T.StructType([f for f in df.schema if f.name != column])
+    for name in emptied:
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_table(spark, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A stored table, or an empty one if nothing has been written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

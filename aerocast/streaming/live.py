@@ -47,7 +47,7 @@ def latest_valid_hours(records: DataFrame) -> DataFrame:
 
 
 def update_series(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in a series' new records and gives the line of the board, with nulls if nothing is valid.
+    """Takes in a series' new records and gives the line of the board, with day 0 if nothing is valid.
 
     Of records that share a day's newest stamp the latest hour counts, and of two values of that hour
     the smaller.
@@ -61,10 +61,9 @@ def update_series(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
             if old is None or (new[0], new[1], -new[2]) > (old[0], old[1], -old[2]):
                 known[int(day)] = new
     state.update((list(known), *(list(column) for column in zip(*known.values()))))
-    day = max((d for d, (_, hour, _) in known.items() if hour), default=None)
-    line = {"estacion": key[0], "magnitud": key[1], "day": day}
-    line |= dict(zip(("snapshot", "hour", "valor"), known[day] if day else (None, None, None)))
-    yield pd.DataFrame([line]).astype({"day": "Int32", "hour": "Int32", "valor": "float64"})
+    day = max((d for d, (_, hour, _) in known.items() if hour), default=0)
+    snapshot, hour, valor = known.get(day, ("", 0, 0.0))
+    yield pd.DataFrame({"estacion": [key[0]], "magnitud": [key[1]], "day": [day], "snapshot": [snapshot], "hour": [hour], "valor": [valor]})
 
 
 def run_live_board(spark: SparkSession, source: str, checkpoint: str, output: str,
