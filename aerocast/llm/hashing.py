@@ -86,6 +86,30 @@ def stretches(data: np.ndarray, offsets: np.ndarray, size: int = STRETCH) -> Ite
         at = cut
 
 
+def whole_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, size: int = STRETCH) -> Iterator[tuple[int, int]]:
+    """Cuts the bytes into stretches of about ``size`` that never cut a run of the bytes marked in ``inside``.
+
+    Only a run longer than that makes a stretch larger.
+    """
+    at, end = int(offsets[0]), int(offsets[-1])
+    while at < end:
+        cut = min(at + size, end)
+        last = int(offsets[np.searchsorted(offsets, cut)])
+        while cut < last:
+            gaps = np.flatnonzero(~inside[data[cut : min(cut + size, last)]])
+            if len(gaps):
+                cut += int(gaps[0])
+                break
+            cut = min(cut + size, last)
+        yield at, cut
+        at = cut
+
+
+def power_series(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, from 0 to ``size``."""
+    return _powers(size + 1)
+
+
 def tokens(column: pa.Array, size: int = STRETCH) -> Iterator[Tokens]:
     """The tokens of all texts of a column, stretch by stretch."""
     data, offsets = text_bytes(column)

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from aerocast.llm.hashing import LOWER, mixed, power_series, text_bytes, whole_runs
 from aerocast.llm.storage import stored
 
 CAPACITY = 4096
@@ -26,33 +28,115 @@ END = 1  #: id that closes each document
 GROUP = 20_000
 #: Sequences filled to less than this share are pooled and packed again.
 WELL_FILLED = 0.98
-_CACHED_WORDS = 300_000
+#: Parts of words whose ids a task remembers, besides those of the texts at hand.
+REMEMBERED = 300_000
 
+_SPACE, _LETTER, _DIGIT, _SYMBOL, _ODD = range(5)
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words, which is exact for a tokenizer
-    that never joins text across white space and ignores the case of letters."""
+
+def _classes() -> np.ndarray:
+    """Classes of single bytes. An odd byte makes its whole word odd."""
+    kind = np.full(256, _ODD, np.uint8)
+    for b in range(33, 127):
+        kind[b] = _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SYMBOL
+    kind[[9, 10, 11, 12, 13, 32]] = _SPACE
+    kind[[ord("'"), ord("<")]] = _ODD
+    return kind
+
+
+CLASSES = _classes()
+
+
+class PartEncoder:
+    """Encodes texts part by part and remembers the ids of parts.
+
+    That is exact for a tokenizer that ignores the case of letters and joins nothing across white
+    space, between letters, digits and symbols, or from digit to digit. Words are split there unless
+    they hold an apostrophe, a less-than sign (special tokens begin with it) or a character that is
+    neither ASCII nor an accented Latin letter; such words are one part.
+    """
 
     def __init__(self, rules: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_str(rules), {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian 32-bit numbers."""
-        # Special tokens are told by their case, so texts that may name one keep it.
-        small = (t.encode() if "<|" in t else t.encode().lower() for t in texts)
-        split = [t.replace(b"\n", b" ").split(b" ") for t in small]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        known, new = self.known, set().union(*split).difference(self.known)
-        stopped = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
-        whole = list(new.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(known))
-        for word, found in zip(whole, self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in stopped:
-            known[word] = known[word[:-1]] + known[word[-1:]]
-        end = np.array([END], "<u4").tobytes()
-        return [b"".join([known[w] for w in words]) + end for words in split]
+        self.tokenizer = Tokenizer.from_str(rules)
+        self.hashes, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # of the known parts, by rising hash
+        self.first, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.powers = power_series(0)
+
+    def _parts(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last byte of each part, and the bytes with small letters but in odd words."""
+        kind = CLASSES[data]
+        accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+        kind[accented] = kind[accented + 1] = _LETTER
+        word = kind != _SPACE
+        edge = np.append(True, word[1:] != word[:-1])
+        edge[text_starts] = True
+        words = np.flatnonzero(edge)
+        odd = np.repeat(np.logical_or.reduceat(kind == _ODD, words), np.diff(np.append(words, len(data))))
+        edge[1:] |= ~odd[1:] & ((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT))
+        edges = np.append(np.flatnonzero(edge), len(data))
+        part = word[edges[:-1]]
+        return edges[:-1][part], edges[1:][part], np.where(odd, data, LOWER[data])
+
+    def _forget(self) -> None:
+        """Keeps the half of the parts that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        self.ids = self.ids[_spread(self.first[kept], self.size[kept])]
+        self.hashes, self.uses, self.size = self.hashes[kept], self.uses[kept] // 2, self.size[kept]
+        self.first = np.cumsum(self.size) - self.size
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.array([len(x) for x in found], np.int64)
+        at = np.searchsorted(self.hashes, hashes)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.size, self.uses, self.hashes = np.insert(self.size, at, size), np.insert(self.uses, at, 0), np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and the number of ids of each text."""
+        data, offsets = text_bytes(texts)
+        ids, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at, cut in whole_runs(data, offsets, CLASSES != _SPACE):
+            inner = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, cut)] - at
+            start, end, small = self._parts(data[at:cut], inner)
+            if len(self.powers[0]) <= len(small):
+                self.powers = power_series(len(small))
+            sums = np.zeros(len(small) + 1, np.uint64)
+            np.cumsum((small + np.uint64(1)) * self.powers[0][: len(small)], out=sums[1:])
+            hashes = mixed((sums[end] - sums[start]) * self.powers[1][start])
+            part, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.hashes) > REMEMBERED:
+                self._forget()
+            new = sample[~np.isin(part, self.hashes, assume_unique=True)]
+            if len(new):
+                whole = small.tobytes()
+                self._learn(hashes[new], [whole[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+            place = np.searchsorted(self.hashes, part)
+            self.uses[place] += np.bincount(which, minlength=len(part))
+            place = place[which]
+            ids.append(self.ids[_spread(self.first[place], self.size[place])])
+            owners.append(np.repeat(np.searchsorted(offsets, start + at, "right") - 1, self.size[place]))
+        found, owner = np.concatenate(ids), np.concatenate(owners)
+        sizes = np.bincount(owner, minlength=len(texts)) + 1
+        out = np.full(len(found) + len(texts), END, "<u4")
+        out[np.arange(len(found)) + owner] = found
+        return out, sizes
+
+
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of some stretches, given by their first place and size."""
+    before = np.cumsum(size) - size
+    return np.repeat(first - before, size) + np.arange(int(size.sum()))
+
+
+def _cut(ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.Array:
+    """The ids of each text as a list of pieces of at most ``capacity``, in bytes."""
+    pieces = -(-sizes // capacity)
+    nth = _spread(np.zeros_like(pieces), pieces)
+    ends = np.append(0, np.minimum(np.repeat(np.cumsum(sizes) - sizes, pieces) + (nth + 1) * capacity, np.repeat(np.cumsum(sizes), pieces)))
+    values = pa.Array.from_buffers(pa.large_binary(), len(nth), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(pieces)), pa.int32()), values.cast(pa.binary()))
 
 
 def tokenised(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -66,13 +150,9 @@ def tokenised(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, size = WordEncoder(rules), 4 * capacity
+        encode = PartEncoder(rules)
         for texts in batches:
-            out = []
-            for at in range(0, len(texts), 256):
-                for ids in encode(texts.slice(at, 256).fill_null("").to_pylist()):
-                    out.append([ids[at : at + size] for at in range(0, len(ids), size)])
-            yield pa.array(out, pa.list_(pa.binary()))
+            yield pa.concat_arrays([_cut(*encode(texts.slice(at, 1024)), capacity) for at in range(0, len(texts), 1024)] or [pa.array([], pa.list_(pa.binary()))])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
     # The outer form keeps Spark from tokenising once more to look for documents without pieces.

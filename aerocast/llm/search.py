@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from aerocast.llm.hashing import KIND, LOWER, WORD, mixed, text_bytes
+from aerocast.llm.hashing import KIND, LOWER, WORD, mixed, power_series, text_bytes, whole_runs
 from aerocast.llm.storage import stored
 
 #: Characters of query texts that are searched together. More queries take more passes.
@@ -32,41 +32,23 @@ SEGMENT = 2_000_000
 BLOCK = 64
 #: Bytes of text read at once, unless a single word is longer.
 CHUNK = 1 << 20
-_FACTOR = 0x9E3779B97F4A7C15
-
-
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(size, f, np.uint64))) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
-
-
-def _chunk_end(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
-    """The end of a chunk from ``at`` that cuts no word."""
-    cut = min(at + CHUNK, int(offsets[-1]))
-    last = int(offsets[np.searchsorted(offsets, cut)])
-    for look in range(cut, last, CHUNK):
-        gaps = np.flatnonzero(KIND[data[look : min(look + CHUNK, last)]] != WORD)
-        if len(gaps):
-            return look + int(gaps[0])
-    return last
 
 
 def terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The terms of all texts of a column, in order: row of the text and 64-bit hash of the term."""
     data, offsets = text_bytes(column)
-    at, powers = int(offsets[0]), None
-    while at < offsets[-1]:
-        cut = _chunk_end(data, offsets, at)
+    powers = None
+    for at, cut in whole_runs(data, offsets, KIND == WORD, CHUNK):
         word, small = KIND[data[at:cut]] == WORD, LOWER[data[at:cut]]
         edge = np.append(True, word[1:] != word[:-1])
         edge[offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, cut)] - at] = True
         edges = np.append(np.flatnonzero(edge), len(word))
         start, end = edges[:-1][word[edges[:-1]]], edges[1:][word[edges[:-1]]]
         if powers is None or len(powers[0]) < len(small):
-            powers = _powers(len(small))
+            powers = power_series(len(small))
         sums = np.zeros(len(small) + 1, np.uint64)
         np.cumsum((small + np.uint64(1)) * powers[0][: len(small)], out=sums[1:])
         yield np.searchsorted(offsets, start + at, "right") - 1, mixed((sums[end] - sums[start]) * powers[1][start])
-        at = cut
 
 
 def _counted(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,8 @@ import os
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +66,21 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@pytest.mark.parametrize("remembered", [packing.REMEMBERED, 20])
+def test_parts_give_the_ids_of_the_tokenizer(tokenizer, monkeypatch, remembered):
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    rng = random.Random(9)
+    odd = ["it's 'said' \"'s 'LL we'll", "<|EndOfText|> a<|endoftext|>b < <|startoftext|>", "É été, ÀÉ×3÷4 …, é á,b ñandú.", "12.5.2025 3D (1a)", "\x1c a\x1cb \x7f\x00 x",
+           "\u00a0a\u2028b\u0085c \u3000", "İΣ ΑΣ, ΟΔΟΣ.", "ß ẞ ﬁ Ⅷ ² ½ ٣", "a\tb\r\nc\x0bd\x0ce", "", None, "Ã̀ ü̈x e\u0301", "x" * 3000, "!!!???...,,,'", "日本語、テスト。 123"]
+    marks = ["'", "'", "<", ",", ".", "-", " ", " ", "é", "Ü", "\u0301", "7", "a", "S", "\n", "€"]
+    texts = odd + ["".join(rng.choice(marks) for _ in range(rng.randint(1, 60))) for _ in range(400)]
+    encode, plain = packing.PartEncoder(open(tokenizer, encoding="utf-8").read()), Tokenizer.from_file(tokenizer)
+    for at in range(0, len(texts), 50):
+        ids, sizes = encode(pa.array(texts[at : at + 50], pa.string()))
+        got = np.split(ids, np.cumsum(sizes)[:-1])
+        assert [x.tolist() for x in got] == [[*plain.encode(t or "", add_special_tokens=False).ids, 1] for t in texts[at : at + 50]]
+
+
 def test_packing_keeps_all_tokens_and_fills_sequences(spark, tokenizer):
     rng = random.Random(2)
     texts = [None, "", "It's, A <|EndOfText|> <|endoftext|>", "İΣ ÀÉ…, 12.5.", "long " * 150] + ["ab, Cd." * rng.randint(0, 9) for _ in range(60)]
@@ -94,8 +111,6 @@ def test_packing_ends_when_no_sequence_can_be_well_filled(spark, tokenizer, monk
 
 
 def test_local_search_empties_a_bin():
-    import numpy as np
-
     lengths = np.array([6, 3, 5, 4, 2])
     bins = packing.local_search([[0, 1], [2, 3], [4]], lengths, 10)
     assert sorted(i for b in bins for i in b) == [0, 1, 2, 3, 4]
@@ -103,8 +118,6 @@ def test_local_search_empties_a_bin():
 
 
 def test_local_search_looks_at_all_bins_and_items():
-    import numpy as np
-
     # 300 fits nowhere until it changes places with 290 in the fullest bin; 290 then fits beside 710.
     lengths = np.array([300, *range(710, 750), 290, 700])
     assert len(packing.local_search([*([k] for k in range(41)), [41, 42]], lengths, 1000)) == 41
