@@ -470,6 +470,13 @@ def monthly_backtest(spark, data_dir, settings: ForestSettings = ForestSettings(
     return publish(training.monthly_backtest(rows, work, settings=settings), f"{work}/scores")
 
 
+def traffic_trial(spark, data_dir, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Errors of the station models with and without traffic inputs, trained on the same hours."""
+    rows = cleaning.select_series(feature_table(spark, data_dir), _tables(spark, data_dir).station_labels)
+    work = run_dir(spark, "traffic_trial")
+    return publish(training.traffic_trial(rows, distance_weighted_traffic(spark, data_dir), work, settings), f"{work}/scores")
+
+
 # --- prediction log and monitoring ------------------------------------------------------------
 
 def _alerts(spark, data_dir) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.functions.parsing import parse_int, parse_reading
+from aerocast.functions.parsing import parse_int, parse_reading, strip_blanks
 from aerocast.functions.timefmt import day_start, parse_feed_time
 from aerocast.operators.cleaning import DAY_KEY, current_day_records, weather_records
 from aerocast.operators.reshape import unpivot_hours
@@ -106,8 +106,8 @@ def late_revision_report(measurements: DataFrame) -> DataFrame:
     The first delivery and the current record of each day are joined on the
     day key (one row each) and compared hour by hour: ``days``,
     ``redelivered_days`` (more than one snapshot), ``revised_days`` (the
-    current record differs from the first in some hour's value or flag
-    text), ``changed_hours`` and ``mean_abs_change``, the mean absolute change
+    current record differs in the value or flag text of an hour that the first
+    one had filled in), ``changed_hours`` and ``mean_abs_change``, the mean absolute change
     of the hours usable in both records whose values differ (null if none).
     """
     from aerocast.sources.tables import HOURS
@@ -122,7 +122,8 @@ def late_revision_report(measurements: DataFrame) -> DataFrame:
         F.col(f"f_h{h:02d}").alias("fv"), F.col(f"f_v{h:02d}").alias("ff"),
         F.col(f"c_h{h:02d}").alias("cv"), F.col(f"c_v{h:02d}").alias("cf")) for h in HOURS])
     long = pairs.select(*DAY_KEY, "__n", F.inline(hours))
-    changed = ~(F.col("fv").eqNullSafe(F.col("cv")) & F.col("ff").eqNullSafe(F.col("cf")))
+    filled = (F.col("ff") == "V") | (strip_blanks("fv") != "")
+    changed = F.coalesce(filled, F.lit(False)) & ~(F.col("fv").eqNullSafe(F.col("cv")) & F.col("ff").eqNullSafe(F.col("cf")))
     fnum = F.when(F.col("ff") == "V", parse_reading("fv"))
     cnum = F.when(F.col("cf") == "V", parse_reading("cv"))
     moved = F.when(fnum.isNotNull() & cnum.isNotNull() & (fnum != cnum), F.abs(cnum - fnum))

@@ -174,10 +174,14 @@ def clean_traffic(readings: DataFrame, sensors: DataFrame, since: dt.datetime |
 TRAFFIC_SUMS = ["readings", *[f"sum_{c}" for c in TRAFFIC_VALUES], *[f"n_{c}" for c in TRAFFIC_VALUES]]
 
 
-def document_sums(readings: DataFrame, since: dt.datetime | None = None) -> DataFrame:
-    """Row count and value sums of each sensor, hour and document; exact duplicate rows count once."""
-    r = readings.withColumn("fecha", floor_feed_time("fecha_hora"))
-    r = r.where(F.col("idelem").isNotNull() & F.col("fecha").isNotNull())
+def document_sums(readings: DataFrame, since: dt.datetime | None = None, undated: bool = False) -> DataFrame:
+    """Row count and value sums of each sensor, hour and document; exact duplicate rows count once.
+
+    Rows without a readable hour are dropped, or form an hour of their own if ``undated``.
+    """
+    r = readings.withColumn("fecha", floor_feed_time("fecha_hora")).where(F.col("idelem").isNotNull())
+    if not undated:
+        r = r.where(F.col("fecha").isNotNull())
     if since is not None:
         r = r.where(F.col("fecha") >= as_timestamp(since))
     return r.dropDuplicates().groupBy("idelem", "fecha", "snapshot").agg(
@@ -187,7 +191,7 @@ def document_sums(readings: DataFrame, since: dt.datetime | None = None) -> Data
     )
 
 
-def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None, undated: bool = False) -> DataFrame:
     """Per sensor and hour, the newest covering document's row count and value sums.
 
     Returns ``idelem, fecha, snapshot, readings`` and, for each traffic value,
@@ -197,7 +201,7 @@ def newest_document_sums(readings: DataFrame, since: dt.datetime | None = None)
     sensor-hour is picked with a ``max`` over ``(snapshot, sums)``, so a
     sensor repeated many times per document never meets itself in one task.
     """
-    best = document_sums(readings, since).groupBy("idelem", "fecha").agg(
+    best = document_sums(readings, since, undated).groupBy("idelem", "fecha").agg(
         F.max(F.struct("snapshot", *TRAFFIC_SUMS)).alias("__b"))
     return best.select("idelem", "fecha", *[F.col(f"__b.{c}").alias(c) for c in ["snapshot", *TRAFFIC_SUMS]])
 
@@ -222,14 +226,17 @@ def distance_weighted_traffic(readings: DataFrame, sensors: DataFrame, stations:
                               since: dt.datetime | None = None, decay: float = 150.0) -> DataFrame:
     """Per air station and hour, ``Σ value·exp(-dist/decay)`` over sensors within 300 m.
 
-    The weight depends only on the station-sensor pair, so readings are
-    first summed per sensor and hour (combining map-side, which also folds a
-    concentrator sensor's many rows) and only those sums meet the pairs.
-    An all-null group sums to 0.0.
+    Only sensors near a station are read on.  The weight depends only on the
+    station-sensor pair, so their readings are first summed per sensor and hour
+    (combining map-side, which also folds a concentrator sensor's many rows) and
+    only those sums meet the pairs.  An all-null group sums to 0.0; readings
+    without a readable hour form a group with a null ``fecha``.
     """
-    sums = newest_document_sums(readings, since).select(
+    pairs = station_sensor_pairs(stations, sensors)
+    near = pairs.where(F.col("buffer_300")).select(F.col("id").alias("idelem")).distinct()
+    sums = newest_document_sums(readings.join(near, "idelem", "left_semi"), since, undated=True).select(
         F.col("idelem").alias("id"), "fecha", *[F.col(f"sum_{c}").alias(f"__s_{c}") for c in TRAFFIC_VALUES])
-    return _weighted_sums(station_sensor_pairs(stations, sensors), sums, decay)
+    return _weighted_sums(pairs, sums, decay)
 
 
 def weighted_traffic(pairs: DataFrame, traffic: DataFrame, decay: float = 150.0) -> DataFrame:

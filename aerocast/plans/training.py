@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from aerocast.functions.timefmt import as_timestamp, months_before
 from aerocast.operators.cleaning import select_series
-from aerocast.operators.features import SERIES_KEY, chronological_split, feature_table
+from aerocast.operators.features import MODEL_INPUTS, SERIES_KEY, chronological_split, feature_table
 from aerocast.operators.models import (
     ForestSettings, apply_models, read_catalog, score_stations, split_scores,
     train_station_models, write_catalog,
 )
-from aerocast.plans.ingest import DEFAULT_AS_OF, HISTORY_MONTHS, historical_dataset, hourly_dataset
+from aerocast.plans.ingest import (
+    DEFAULT_AS_OF, HISTORY_MONTHS, TRAFFIC_FEATURES, historical_dataset, hourly_dataset,
+)
 from aerocast.plans.publish import publish
 from aerocast.session import materialize
 from aerocast.sources.sinks import append_predictions
@@ -123,6 +125,26 @@ def monthly_backtest(features: DataFrame, work_dir: str, months: int = HISTORY_M
         F.count(F.lit(1)).alias("n_test"), rmse("y_pred").alias("rmse"), rmse("valor_lag1").alias("rmse_last"))
 
 
+def traffic_trial(features: DataFrame, traffic: DataFrame, work_dir: str,
+                  settings: ForestSettings = ForestSettings(), min_rows: int = 100) -> DataFrame:
+    """Does nearby traffic help?  Forests with and without traffic inputs, fitted on the same hours.
+
+    ``features`` are the feature rows of the modelled series and ``traffic`` the weighted sums by ``estacion`` and
+    ``fecha``.  Hours without traffic are left out only here, so lags have seen them.  Models go to
+    ``work_dir``.  Returns ``estacion, magnitud, n_train, n_test, rmse_without, rmse_with``.
+    """
+    rows = features.join(traffic.withColumnRenamed("fecha", "timestamp"), ["estacion", "timestamp"])
+    scored = materialize(chronological_split(rows, min_rows=min_rows))
+    for name, inputs in (("without", MODEL_INPUTS), ("with", [*MODEL_INPUTS, *TRAFFIC_FEATURES])):
+        models = train_station_models(scored, f"{work_dir}/{name}", settings, inputs)
+        scored = apply_models(scored, models, prediction_col=f"pred_{name}")
+    test = F.col("split") == "test"
+    rmse = lambda guess: F.sqrt(F.avg(F.when(test, (F.col("valor") - F.col(guess)) ** 2)))
+    return scored.groupBy(*SERIES_KEY).agg(
+        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
+        rmse("pred_without").alias("rmse_without"), rmse("pred_with").alias("rmse_with"))
+
+
 def live_features(tables, as_of=DEFAULT_AS_OF, magnitude: int = TARGET_MAGNITUDE) -> DataFrame:
     """Feature rows of the live hourly table (traffic dropped) for the target magnitude."""
     hourly = hourly_dataset(tables, as_of)

@@ -13,7 +13,8 @@ hours AS (
          list_extract([c.v01, c.v02, c.v03, c.v04, c.v05, c.v06, c.v07, c.v08, c.v09, c.v10, c.v11, c.v12, c.v13, c.v14, c.v15, c.v16, c.v17, c.v18, c.v19, c.v20, c.v21, c.v22, c.v23, c.v24], h.hora) AS cf
   FROM f JOIN c USING (estacion, magnitud, ano, mes, dia) CROSS JOIN range(1, 25) h(hora)
 ), scored AS (
-  SELECT *, NOT (fv IS NOT DISTINCT FROM cv AND ff IS NOT DISTINCT FROM cf) AS changed,
+  SELECT *, coalesce(ff = 'V', false) OR coalesce(trim(fv, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> '', false) AS filled,
+         filled AND NOT (fv IS NOT DISTINCT FROM cv AND ff IS NOT DISTINCT FROM cf) AS changed,
          CASE WHEN ff = 'V' THEN CASE WHEN regexp_full_match(trim(fv, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(fv, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END END AS fnum,
          CASE WHEN cf = 'V' THEN CASE WHEN regexp_full_match(trim(cv, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(cv, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END END AS cnum
   FROM hours

@@ -85,6 +85,17 @@ def test_backtest_learns_from_earlier_months_only(spark):
     assert changed["2025-09-01"]["rmse"] > 300 > same["2025-09-01"]["rmse"]
 
 
+def test_traffic_trial_uses_the_same_hours_for_both_models(spark):
+    rows = with_inputs(series(spark, 500)).drop("valor_lag1").withColumn("valor_lag1", F.lit(1.0))
+    # Made-up traffic that tells the reading, missing for the first 100 hours.
+    traffic = rows.where(F.col("timestamp") >= F.lit(START + dt.timedelta(hours=100))).select(
+        "estacion", F.col("timestamp").alias("fecha"), F.col("valor").alias("intensidad_w"), F.lit(0.0).alias("ocupacion_w"), F.lit(0.0).alias("carga_w"))
+    short = with_inputs(series(spark, 90, station=2))
+    got = training.traffic_trial(rows.unionByName(short), traffic, run_dir(spark, "trial-test"), SMALL).collect()
+    assert [(r["estacion"], r["n_train"], r["n_test"]) for r in got] == [(1, 320, 80)]
+    assert got[0]["rmse_with"] < 0.5 * got[0]["rmse_without"]
+
+
 @pytest.fixture(scope="module")
 def catalog(spark):
     rows = with_inputs(series(spark, 400)).withColumn("split", F.lit("train"))
