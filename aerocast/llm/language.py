@@ -30,8 +30,14 @@ LEAST_SCRIPT_SHARE = 0.01
 
 
 def _scripts(t: Tokens) -> np.ndarray:
-    """The script of each token; -1 for digits and symbols."""
+    """The script of each token's first letter; -1 for digits and symbols."""
     first = t.data[t.start]
+    mixed = np.flatnonzero(~t.symbol & (first < 0x41))  # They begin with a digit.
+    if len(mixed):
+        letters = np.append(np.flatnonzero(t.data >= 0x41), len(t.data))
+        at = letters[np.searchsorted(letters, t.start[mixed])]
+        there = at < t.end[mixed]
+        first[mixed[there]] = t.data[at[there]]
     return np.where(t.symbol | (first < 0x41), -1, np.searchsorted(SCRIPT_STARTS, first, "right") - 1)
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from aerocast.llm.storage import stored
+from aerocast.llm.storage import stored, unused_name
 
 #: What separates words. Digits, letters and all non-ASCII characters make up words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -60,9 +60,10 @@ def index(docs: DataFrame, notices: tuple[Notice, ...], text: str = "text") -> D
     # A few other letters have ASCII small letters; they are shorter then.
     same = lambda w: F.lower(w).isin(vocabulary) & (F.octet_length(F.lower(w)) == F.octet_length(w))
     noted = lambda w, at: F.when(same(w), F.struct(F.lower(w).alias("word"), at.alias("at")))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_words", "postings", "words_")]
-    rows = docs.select(*kept, words.alias("words_"))
-    return rows.select(*kept, F.size("words_").cast("long").alias("n_words"), F.array_compact(F.transform("words_", noted)).alias("postings"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_words", "postings")]
+    held = unused_name(docs, "words")
+    rows = docs.select(*kept, words.alias(held))
+    return rows.select(*kept, F.size(held).cast("long").alias("n_words"), F.array_compact(F.transform(held, noted)).alias("postings"))
 
 
 def _starts(word: str, offset: int) -> Column:

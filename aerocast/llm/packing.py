@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 from aerocast.llm.hashing import LOWER, mixed, power_series, text_bytes, whole_runs
-from aerocast.llm.storage import stored
+from aerocast.llm.storage import stored, unused_name
 
 CAPACITY = 4096
 END = 1  #: id that closes each document
@@ -287,13 +287,15 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CA
     """The pieces of ``tokenised`` with ``checksum`` (CRC-32 of ids), ``sequence_id`` and ``offset``.
 
     The pieces of a sequence follow one another without gaps from offset 0. An empty document is
-    one piece with the end id alone; an empty table gives no sequences.
+    one piece with the end id alone; an empty table gives no sequences. New columns replace those
+    of the same names.
     """
-    pieces = tokenised(docs, tokenizer, text, capacity).withColumn("checksum", F.crc32("ids"))
-    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    pieces = tokenised(docs.drop("sequence_id", "offset"), tokenizer, text, capacity).withColumn("checksum", F.crc32("ids"))
+    number = unused_name(pieces, "piece_id")
+    pieces = stored(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
     full = F.col("length") == capacity
-    done = pieces.where(full).select(F.col("piece_id").alias("id"), F.lit(0).cast("long").alias("offset"), (-F.col("piece_id") - 1).alias("sequence_id"))
-    left, first = pieces.where(~full).select(F.col("piece_id").alias("id"), "length"), 0
+    done = pieces.where(full).select(F.col(number).alias("id"), F.lit(0).cast("long").alias("offset"), (-F.col(number) - 1).alias("sequence_id"))
+    left, first = pieces.where(~full).select(F.col(number).alias("id"), "length"), 0
     before = (left.count(), float("inf"))  # pieces left and their sequences
     while True:
         groups = max(1, -(-before[0] // GROUP))
@@ -303,6 +305,6 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = CA
         if now >= before:
             # Packed in one group, or no better than in the round before, whose sequences then stay.
             done = done.union((placed if groups == 1 else left).select("id", "offset", "sequence_id"))
-            return pieces.join(done, pieces.piece_id == done.id).drop("id", "piece_id")
+            return pieces.join(done.withColumnRenamed("id", number), number).drop(number)
         done = done.union(placed.where("good").select("id", "offset", "sequence_id"))
         left, before, first = rest, now, first + (groups << 20)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from aerocast.llm.storage import fresh_path, small_side
+from aerocast.llm.storage import fresh_path, small_side, unused_name
 
 #: Bytes of text that a bucket should hold.
 BUCKET_BYTES = 16 << 20
@@ -36,22 +36,23 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: str = "doc_id", text:
         "grown_shard": shard_of(F.col(key), shards + 1),
     })
     buckets = 1 + (rows.agg(F.sum("size")).first()[0] or 0) // (shards * BUCKET_BYTES)
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    sizes = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("slot"))
-    rows = rows.join(small_side(sizes), ["shard", "bucket"])
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), text, key))
+    bucket, draw = unused_name(rows, "bucket"), unused_name(rows, "draw")
+    rows = rows.withColumn(bucket, F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)))
+    before = Window.partitionBy("shard").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("shard", bucket).agg(F.count("*").alias("n"))
+    sizes = sizes.select("shard", bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("slot"))
+    rows = rows.join(small_side(sizes), ["shard", bucket])
+    rows = rows.withColumn(draw, F.xxhash64(F.lit(seed), text, key))
 
     def shuffled(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["draw"].to_numpy(), kind="stable")  # rows arrive in any order
-        place = table["bucket"][0].as_py() * shards + table["shard"][0].as_py()
+        order = np.argsort(table[draw].to_numpy(), kind="stable")  # rows arrive in any order
+        place = table[bucket][0].as_py() * shards + table["shard"][0].as_py()
         np.random.default_rng([seed, place]).shuffle(order)
         table = table.take(pa.array(order))
         slots = pa.array(table["slot"].to_numpy() + np.arange(len(order)))
         return table.set_column(table.schema.get_field_index("slot"), "slot", slots)
 
     path = fresh_path(docs.sparkSession, "shards")
-    rows.groupBy("shard", "bucket").applyInArrow(shuffled, rows.schema).drop("bucket", "draw").write.partitionBy("shard").parquet(path)
-    schema = rows.drop("bucket", "draw").schema
+    rows.groupBy("shard", bucket).applyInArrow(shuffled, rows.schema).drop(bucket, draw).write.partitionBy("shard").parquet(path)
+    schema = rows.drop(bucket, draw).schema
     return docs.sparkSession.read.schema(schema).parquet(path)

@@ -10,6 +10,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs
@@ -34,12 +35,13 @@ def filesystem(uri: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(uri)
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, digest: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, digest: str, date: str) -> bytes:
     """One WARC record; a revisit names the record that holds its payload instead of storing it."""
     block = _HTTP if refers_to is not None else _HTTP + payload
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "X-Payload-Length": len(payload),
@@ -113,10 +115,10 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", htm
     """Writes every page as a record and returns the index: file, page, frame, offset in it, length.
 
     Of pages with equal payloads of at least 1000 bytes the one with the largest key holds the
-    payload, and the others are revisits of it. A null page is an empty payload. The index lists
+    payload, and the others are revisits of it. All records bear the time at which the writing began. A null page is an empty payload. The index lists
     only files of tasks that succeeded; what a lost task wrote is never read.
     """
-    folder = fresh_path(pages.sparkSession, "archives")
+    folder, date = fresh_path(pages.sparkSession, "archives"), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     fs, path = filesystem(folder)
     fs.create_dir(path)
     payload = F.coalesce(F.col(html), F.lit(""))
@@ -133,7 +135,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", htm
                 if writer is None:
                     fs, path = filesystem(uri)
                     writer = SeekableWriter(fs.open_output_stream(path, compression=None))
-                data = record(page_id, link, text.encode(), refers_to, digest)
+                data = record(page_id, link, text.encode(), refers_to, digest, date)
                 index.append((uri, page_id, len(writer.sizes), size, len(data)))
                 held.append(data)
                 size += len(data)

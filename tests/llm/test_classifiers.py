@@ -94,3 +94,11 @@ def test_samples_keep_texts_that_share_only_a_common_phrase(spark):
     docs = [(k, "at the same time " + " ".join(f"w{rng.randint(0, 10**6)}" for _ in range(6))) for k in range(400)]
     labels = spark.createDataFrame([(k, 0) for k in range(400)], "doc_id long, toxic int")
     assert examples.with_texts(labels, spark.createDataFrame(docs, "doc_id long, text string"), "doc_id", "text").count() > 390
+
+
+def test_words_that_begin_with_a_digit_have_a_language(spark):
+    rows = [("the cat and the dog", "en"), ("el perro y la gata", "es")] * 3
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    texts = ["1st", "3D 2nd 4x4", "(1a)", "12 3.4", "1\u00e9", ""]
+    got = language.with_language(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string"), model)
+    assert [r.language.main == language.UNDETERMINED for r in got.orderBy("k").collect()] == [False, False, False, True, False, True]

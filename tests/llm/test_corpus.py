@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -57,6 +58,7 @@ def test_archives_round_trip_and_random_access(spark):
             assert bytes(got[key].payload).decode() == (html or "")
     place = index.where("page_id = 5").first()
     head, payload = warc.read_record(place.file, place.frame, place.offset)
+    assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"])
     assert head["WARC-Record-ID"] == "<urn:page:5>" and payload.decode() == long
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
@@ -138,6 +140,14 @@ def test_shards_hold_every_row_once_and_grow_only_into_the_new_one(spark):
     assert {(r.doc_id, r.text, r.shard) for r in got} == {(r.doc_id, r.text, r.shard) for r in again.collect()}
 
 
+def test_other_columns_with_clashing_names_stay(spark, tokenizer):
+    names = ["id", "piece_id", "bucket", "draw", "words", "words_", "offset"]
+    docs = spark.createDataFrame([(1, "mit license", *names), (2, None, *names)], f"doc_id long, text string, {', '.join(f'{n} string' for n in names)}")
+    for found, kept in ((packing.pack(docs, tokenizer), names[:-1]), (sharding.shuffle_into_shards(docs, 2), names), (licences.scan(docs), names)):
+        assert len(found.columns) == len(set(found.columns))
+        assert [tuple(r) for r in found.select(*kept).collect()] == [tuple(kept)] * 2
+
+
 def test_pipeline_drops_what_it_should(spark, small_dir):
     import corpus_pipeline
 
