@@ -23,7 +23,11 @@ from aerocast.functions.timefmt import (
     floor_feed_time as floor_time, parse_feed_time,
 )
 from aerocast.operators import cleaning, features as feats, monitoring, spatial
+from aerocast.operators.episodes import pollution_episodes as find_episodes
 from aerocast.operators.forecast import day_ahead
+from aerocast.operators.gaps import fill_gaps as estimate_hours
+from aerocast.operators.heatmap import pollution_map as map_readings
+from aerocast.operators.ranges import forecast_ranges as range_forecasts
 from aerocast.operators.models import ForestSettings, read_catalog, score_stations as score
 from aerocast.operators.reshape import WEATHER_COLUMNS, pivot_weather as pivot
 from aerocast.operators.reshape import unpivot_hours as unpivot
@@ -341,6 +345,39 @@ def historical_dataset(spark, data_dir, as_of=AS_OF, months: int = 6) -> DataFra
     return publish(historical_rows(spark, data_dir, as_of, months), run_dir(spark, "history"))
 
 
+def _usable_air(tables: Tables, as_of=AS_OF, window_hours: int | None = None) -> DataFrame:
+    """Cleaned air readings with an hour and a value that isn't negative."""
+    air = ingest.clean_air(tables.air_measurements, tables.air_stations, as_of, window_hours)
+    return air.where(F.col("timestamp").isNotNull() & (F.col("valor") >= 0))
+
+
+def _air_points(tables: Tables) -> DataFrame:
+    return spatial.air_station_points(tables.air_stations).select(F.col("codigo_corto").alias("estacion"), "st_x", "st_y")
+
+
+def pollution_episodes(spark, data_dir, reach: float = 5000.0) -> DataFrame:
+    """High readings that hang together in time and place, one row for each episode."""
+    t = _tables(spark, data_dir)
+    return find_episodes(_usable_air(t), _air_points(t), reach)
+
+
+def pollution_map(spark, data_dir, as_of=AS_OF, window_hours: int = 48) -> DataFrame:
+    """The last hours of each pollutant on a grid of 500 m squares around the stations."""
+    t = _tables(spark, data_dir)
+    return map_readings(_usable_air(t, as_of, window_hours), _air_points(t))
+
+
+def fill_gaps(spark, data_dir, out_dir: str | None = None) -> DataFrame:
+    """Every hour of each air series with its reading and an estimate made without it.
+
+    The complete series are published for training, with ``filled`` holding the reading or, where it
+    is missing, the estimate.
+    """
+    hours = estimate_hours(_usable_air(_tables(spark, data_dir)))
+    complete = hours.withColumn("filled", F.coalesce("valor", "estimate"))
+    return publish(complete, out_dir or run_dir(spark, "complete_series")).drop("filled")
+
+
 # --- features ------------------------------------------------------------------------------
 
 def _non_negative_history(spark, data_dir) -> DataFrame:
@@ -534,6 +571,19 @@ def recheck_alerts(spark, data_dir) -> DataFrame:
     return monitoring.recheck_alerts(t.forecast_log, ingest.air_hours(t.air_measurements))
 
 
+def forecast_ranges(spark, data_dir, days: int = 30) -> DataFrame:
+    """Every logged forecast with the range its reading should fall into, by the station's earlier errors."""
+    return range_forecasts(_tables(spark, data_dir).forecast_log, days)
+
+
+def explain_alerts(spark, data_dir) -> DataFrame:
+    """Every forecast alert with the weather and traffic deviations of its hour and the likely cause."""
+    t = _tables(spark, data_dir)
+    weather = ingest.clean_weather(t.weather_feed, t.weather_stations, window_hours=None)
+    traffic = ingest.distance_weighted_traffic(t.traffic_readings, t.traffic_sensors, t.air_stations)
+    return monitoring.explain_alerts(t.forecast_log, nearest_join(spark, data_dir), weather, traffic)
+
+
 def rescore_log(spark, data_dir, hourly_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
     """The prediction log rebuilt from the published hourly tables and the saved station models.
 

@@ -149,6 +149,39 @@ def recheck_alerts(log: DataFrame, readings: DataFrame) -> DataFrame:
         alert("error", "__mean").alias("alerta"), alert("error_now", "__mean_now").alias("alerta_now"))
 
 
+def deviations(values: DataFrame, place: str, time: str, columns: dict[str, str]) -> DataFrame:
+    """How unusual each value is for its place and hour of the day, in sample standard deviations.
+
+    ``columns`` maps value columns to the names of their deviations, which are null where the value is
+    missing, is the only one or never varies.
+    """
+    hour = F.hour(time).alias("__hour")
+    usual = values.groupBy(place, hour).agg(*[f(c).alias(f"__{name}_{c}") for c in columns for name, f in
+                                              (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))])
+    varies = lambda c: F.col(f"__min_{c}") < F.col(f"__max_{c}")
+    return values.withColumn("__hour", hour).join(usual, [place, "__hour"]).select(place, time, *[
+        F.when(varies(c), (F.col(c) - F.col(f"__mean_{c}")) / F.col(f"__std_{c}")).alias(d) for c, d in columns.items()])
+
+
+def explain_alerts(log: DataFrame, nearest: DataFrame, weather: DataFrame, traffic: DataFrame, least: float = 2.0) -> DataFrame:
+    """Each forecast alert with how unusual weather and nearby traffic were at its hour.
+
+    Judged are the latest forecasts of each hour.  ``nearest`` maps ``estacion`` to ``estacion_meteo``;
+    ``weather`` has values by ``estacion_meteo, timestamp_meteo`` and ``traffic`` ``intensidad_w`` by
+    ``estacion, fecha``.  ``cause`` is what deviates most, if that is ``least`` deviations or more.
+    """
+    alerts = error_alerts(latest_predictions(log)).where("alerta").select("estacion", "magnitud", "timestamp", "error")
+    factors = ["VV", "T", "HR", "PB", "P", "traffic"]
+    unusual_weather = deviations(weather, "estacion_meteo", "timestamp_meteo", {c: f"d_{c}" for c in factors[:-1]})
+    unusual_traffic = deviations(traffic.where(F.col("fecha").isNotNull()), "estacion", "fecha", {"intensidad_w": "d_traffic"})
+    rows = (alerts.join(nearest.select("estacion", "estacion_meteo"), "estacion", "left")
+            .join(unusual_weather.withColumnRenamed("timestamp_meteo", "timestamp"), ["estacion_meteo", "timestamp"], "left")
+            .join(unusual_traffic.withColumnRenamed("fecha", "timestamp"), ["estacion", "timestamp"], "left"))
+    most = F.greatest(*[F.abs(f"d_{c}") for c in factors])
+    cause = F.coalesce(*[F.when((F.abs(f"d_{c}") == most) & (most >= least), F.lit(c)) for c in factors])
+    return rows.select("estacion", "magnitud", "timestamp", "error", *[f"d_{c}" for c in factors], cause.alias("cause"))
+
+
 def scan_predictions(log: DataFrame) -> DataFrame:
     """The whole log with its absolute error, newest hour first."""
     return with_error(log).select(*LOG_COLUMNS, "error").orderBy(F.col("timestamp").desc())
