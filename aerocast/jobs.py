@@ -27,6 +27,7 @@ from aerocast.operators.episodes import pollution_episodes as find_episodes
 from aerocast.operators.forecast import day_ahead
 from aerocast.operators.gaps import fill_gaps as estimate_hours
 from aerocast.operators.heatmap import pollution_map as map_readings
+from aerocast.operators.network import fit_network_models, forecast_network
 from aerocast.operators.ranges import forecast_ranges as range_forecasts
 from aerocast.operators.models import ForestSettings, read_catalog, score_stations as score
 from aerocast.operators.reshape import WEATHER_COLUMNS, pivot_weather as pivot
@@ -413,6 +414,18 @@ def feature_table(spark, data_dir) -> DataFrame:
     return feats.feature_table(historical_rows(spark, data_dir))
 
 
+def network_forecast(spark, data_dir, cut: str = "2025-12-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Forecasts of every series from ``cut`` on, by models that other stations' earlier rows have trained.
+
+    The models are published under ``out_dir``, for stations that join the network later.
+    """
+    rows = publish(feature_table(spark, data_dir), run_dir(spark, "network_features"))
+    early = F.col("timestamp") < F.lit(cut).cast("timestamp_ntz")
+    models = publish(fit_network_models(rows.where(early)), out_dir or run_dir(spark, "network_models"))
+    return forecast_network(rows.where(~early), models).select(
+        "estacion", "magnitud", "timestamp", F.col("valor").alias("y_real"), "y_pred")
+
+
 # --- models ----------------------------------------------------------------------------------
 
 _TRAINED: dict = {}

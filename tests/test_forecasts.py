@@ -9,7 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aerocast.operators import features, forecast, models
+from aerocast import jobs
+from aerocast.operators import features, forecast, models, network
 from aerocast.plans import backfill, scoring, training
 from aerocast.plans.ingest import HOURLY_COLUMNS
 from aerocast.session import run_dir
@@ -148,3 +149,33 @@ def test_retraining_and_scoring_end_to_end(spark, data_root):
     assert added.where("y_pred IS NULL OR y_real IS NULL").count() == 0
     training.inference(tables, result.catalog_path, f"{work}/log")
     assert sinks.read_predictions(spark, f"{work}/log").count() == 2 * added.count()
+
+
+def test_network_models_never_see_the_station_they_forecast(spark):
+    def rows(raised=None):
+        rng, made = random.Random(3), []
+        for station in (5, 6, 12, 40):
+            for n in range(60):
+                inputs = [rng.uniform(1, 50) for _ in network.INPUTS]
+                valor = 0.5 * inputs[0] + 0.25 * inputs[3] + 2
+                made.append((station, 8, n, valor * (9 if station == raised else 1), *inputs))
+        return spark.createDataFrame([*made, (5, 9, 0, 1.0, *inputs)], ["estacion", "magnitud", "n", "valor", *network.INPUTS]).withColumn("magnitud", F.col("magnitud").cast("int"))
+
+    def forecasts(train):
+        new = rows().unionByName(rows().where("estacion = 5").withColumn("estacion", F.lit(77).cast("long")))
+        return {(r.estacion, r.magnitud, r.n): r for r in network.forecast_network(new, network.fit_network_models(train)).collect()}
+
+    plain, changed = forecasts(rows()), forecasts(rows(raised=6))
+    # Station 77 is new; magnitude 9 has no other station to learn from but for the new one.
+    assert {k[:2] for k in plain} == {(s, 8) for s in (5, 6, 12, 40, 77)} | {(77, 9)}
+    assert all(abs(r.y_pred - r.valor) < 1e-3 for k, r in plain.items() if k[1] == 8)
+    assert all(changed[k].y_pred == r.y_pred for k, r in plain.items() if k[0] == 6)
+    assert any(changed[k].y_pred != r.y_pred for k, r in plain.items() if k[0] != 6)
+
+
+def test_network_forecast_beats_the_last_reading(spark, small_dir):
+    rows = jobs.network_forecast(spark, small_dir)
+    before = jobs.feature_table(spark, small_dir).select("estacion", "magnitud", "timestamp", "valor_lag1")
+    off = lambda guess: F.sqrt(F.avg((F.col("y_real") - F.col(guess)) ** 2))
+    errors = rows.join(before, ["estacion", "magnitud", "timestamp"]).groupBy("magnitud").agg(off("y_pred").alias("ours"), off("valor_lag1").alias("last")).collect()
+    assert errors and all(r.ours < r.last for r in errors)
