@@ -140,7 +140,9 @@ def recheck_alerts(log: DataFrame, readings: DataFrame) -> DataFrame:
     withdrawn; ``alerta`` and ``alerta_now`` each use the station's mean error of their own kind.
     """
     keys = ["estacion", "magnitud", "timestamp"]
-    rows = latest_predictions(log).join(readings.select(*keys, F.col("valor").alias("y_now")), keys, "left")
+    # Hourly rows come from day records, whose size makes Spark take them for small enough to broadcast.
+    now = readings.select(*keys, F.col("valor").alias("y_now")).hint("merge")
+    rows = latest_predictions(log).join(now, keys, "left")
     rows = rows.withColumns({"error": F.abs(F.col("y_real") - F.col("y_pred")), "error_now": F.abs(F.col("y_now") - F.col("y_pred"))})
     means = rows.groupBy("estacion").agg(F.avg("error").alias("__mean"), F.avg("error_now").alias("__mean_now"))
     alert = lambda error, mean: F.coalesce(F.col(error) > 2 * F.col(mean), F.lit(False))

@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from aerocast.operators import cleaning, features
+from aerocast.operators import cleaning, features, monitoring
 from aerocast.plans import ingest
-from aerocast.sources.tables import AIR_STATIONS, TRAFFIC_READINGS, TRAFFIC_SENSORS
+from aerocast.sources.tables import AIR_MEASUREMENTS, AIR_STATIONS, FORECAST_LOG, TRAFFIC_READINGS, TRAFFIC_SENSORS
 
 H = lambda hour: dt.datetime(2025, 7, 1, hour)
 NEAR = ("-3,7000", "40.4000")
@@ -93,3 +93,11 @@ def test_lags_and_differences_count_rows_of_the_series(spark, gap):
             assert (r["VV_lag1"], r["DV_lag1"]) == ((k - 1.0, 1.0 - k) if k else (None, None))
             assert r["valor_diff1"] == (value(1) - value(2) if k >= 2 else None)
             assert r["valor_diff24"] == (value(1) - value(24) if k >= 24 else None)
+
+
+def test_rechecked_alerts_never_broadcast_the_hourly_readings(spark, capsys):
+    log = spark.createDataFrame([(1, 12, H(1), H(0), 5.0, 4.0)], FORECAST_LOG)
+    monitoring.recheck_alerts(log, ingest.air_hours(spark.createDataFrame([], AIR_MEASUREMENTS))).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert not [line for line in plan if "BroadcastHashJoin" in line and ("timestamp" in line or "LeftSemi" in line)]
+    assert sum("SortMergeJoin" in line for line in plan) >= 2
