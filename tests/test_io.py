@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import pathlib
 import random
@@ -74,6 +75,22 @@ def test_traffic_xml_copies_the_header_time(spark, folder):
     ]
 
 
+def test_compressed_traffic_xml_is_read_without_moving_its_elements(spark, folder, capsys):
+    for hour in (1, 2):
+        with gzip.open(f"{folder}/traffic_20250701_0{hour}0412.xml.gz", "wt") as fh:
+            fh.write(f"<pms>\n<fecha_hora>01/07/2025 0{hour}:00:00</fecha_hora>\n<pm><idelem>{hour}</idelem></pm>\n</pms>\n")
+    df = feeds.read_traffic_xml(spark, folder)
+    assert sorted((r["snapshot"], r["fecha_hora"], r["idelem"]) for r in df.collect()) == [
+        ("20250701_010412", "01/07/2025 01:00:00", "1"), ("20250701_020412", "01/07/2025 02:00:00", "2")]
+    with_small_broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.select("*").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_small_broadcasts)
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def _log_rows(n, station=1, start=TS(2025, 7, 1)):
     return [(station, 12, start + dt.timedelta(hours=i), start + dt.timedelta(hours=i + 1),
              float(i % 5), float(i % 3) if i % 11 else None) for i in range(n)]
