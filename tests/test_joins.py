@@ -101,3 +101,26 @@ def test_rechecked_alerts_never_broadcast_the_hourly_readings(spark, capsys):
     plan = capsys.readouterr().out.splitlines()
     assert not [line for line in plan if "BroadcastHashJoin" in line and ("timestamp" in line or "LeftSemi" in line)]
     assert sum("SortMergeJoin" in line for line in plan) >= 2
+
+
+def traffic_row(snapshot, time, sensor, value, level="0"):
+    return (snapshot, time, sensor, value, "1", "2", level, "N")
+
+
+def shuffles(df, capsys):
+    """The shuffles of a plan; once it has run, it is printed as planned and as run."""
+    df.explain()
+    planned = capsys.readouterr().out.split("Initial Plan")[-1]
+    return [line for line in planned.splitlines() if " Exchange " in line]
+
+
+def test_traffic_copies_count_once_after_a_single_shuffle(spark, capsys):
+    sensors = spark.createDataFrame([(5, "a", "x", "URB", 1, "-3,7000", "40,4000")], TRAFFIC_SENSORS)
+    time, old, new = "01/07/2025 01:30:00", "20250701_010500", "20250701_020500"
+    # Equal values, but only the first two rows are copies: the others differ in a text that isn't returned.
+    readings = spark.createDataFrame([
+        traffic_row(new, time, 5, "7"), traffic_row(new, time, 5, "7"), traffic_row(new, time, 5, "7", ""), traffic_row(new, time, 5, "7", None),
+        traffic_row(new, time, 5, " 7"), traffic_row(old, time, 5, "9"), traffic_row(old, time, None, "3")], TRAFFIC_READINGS)
+    clean = ingest.clean_traffic(readings, sensors)
+    assert sorted(((r["id"], r["fecha"], r["intensidad"]) for r in clean.collect()), key=str) == [(5, H(1), 7.0)] * 4 + [(None, H(1), 3.0)]
+    assert len(shuffles(clean, capsys)) == 1
