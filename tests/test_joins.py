@@ -124,3 +124,12 @@ def test_traffic_copies_count_once_after_a_single_shuffle(spark, capsys):
     clean = ingest.clean_traffic(readings, sensors)
     assert sorted(((r["id"], r["fecha"], r["intensidad"]) for r in clean.collect()), key=str) == [(5, H(1), 7.0)] * 4 + [(None, H(1), 3.0)]
     assert len(shuffles(clean, capsys)) == 1
+
+
+def test_hourly_traffic_of_a_sensor_takes_a_single_shuffle(spark, capsys):
+    readings = spark.createDataFrame([
+        traffic_row("20250701_010500", "01/07/2025 01:00:00", 5, "9"), traffic_row("20250701_020500", "01/07/2025 01:00:00", 5, "4"),
+        traffic_row("20250701_020500", "01/07/2025 01:30:00", 5, "6"), traffic_row("20250701_020500", "no time", 5, "1")], TRAFFIC_READINGS)
+    hourly = ingest.sensor_hourly_traffic(readings)
+    assert [(r["fecha"], r["snapshot"], r["readings"], r["intensidad"]) for r in hourly.collect()] == [(H(1), "20250701_020500", 2, 5.0)]
+    assert len(shuffles(hourly, capsys)) == 1
