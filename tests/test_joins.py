@@ -133,3 +133,16 @@ def test_hourly_traffic_of_a_sensor_takes_a_single_shuffle(spark, capsys):
     hourly = ingest.sensor_hourly_traffic(readings)
     assert [(r["fecha"], r["snapshot"], r["readings"], r["intensidad"]) for r in hourly.collect()] == [(H(1), "20250701_020500", 2, 5.0)]
     assert len(shuffles(hourly, capsys)) == 1
+
+
+def test_readings_near_stations_are_chosen_without_a_shuffle_of_readings(spark, capsys):
+    pairs = spark.createDataFrame([(1, 5, True), (2, 5, True), (1, 6, False)], "estacion long, id long, buffer_300 boolean")
+    readings = spark.createDataFrame([traffic_row("20250701_010500", "01/07/2025 01:00:00", s, "9") for s in (5, 5, 6, None)], TRAFFIC_READINGS)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = ingest.readings_near(pairs, readings)
+        assert [r["idelem"] for r in near.collect()] == [5, 5]
+        assert len(shuffles(near, capsys)) == 1  # that of the pairs
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
