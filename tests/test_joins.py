@@ -146,3 +146,15 @@ def test_readings_near_stations_are_chosen_without_a_shuffle_of_readings(spark,
         assert len(shuffles(near, capsys)) == 1  # that of the pairs
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_cleaned_readings_meet_pairs_without_a_shuffle(spark, capsys):
+    pairs = spark.createDataFrame([(1, 5, 90.0, True)], "estacion long, id long, dist_m double, buffer_300 boolean")
+    traffic = spark.createDataFrame([(5, H(1), 1.0, 2.0, 3.0)] * 2, "id long, fecha timestamp_ntz, intensidad double, ocupacion double, carga double")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = ingest.join_readings_to_pairs(pairs, traffic)
+        assert joined.count() == 2 and not shuffles(joined, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
