@@ -86,6 +86,20 @@ def test_backtest_learns_from_earlier_months_only(spark):
     assert changed["2025-09-01"]["rmse"] > 300 > same["2025-09-01"]["rmse"]
 
 
+def test_more_forests_need_no_more_jobs(spark):
+    def jobs_of(stations, hours):
+        newest = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        rows = with_inputs(series(spark, hours))
+        rows = rows.withColumn("estacion", F.explode(F.array(*[F.lit(n).cast("long") for n in range(stations)]))).cache()
+        rows.count()
+        before = newest()
+        got = training.monthly_backtest(rows, run_dir(spark, "backtest-test"), settings=SMALL).collect()
+        return len(got), newest() - before
+
+    (few, jobs_few), (many, jobs_many) = jobs_of(1, 40 * 24), jobs_of(3, 100 * 24)
+    assert (few, many) == (1, 9) and jobs_many < jobs_few + 10
+
+
 def test_traffic_trial_uses_the_same_hours_for_both_models(spark):
     rows = with_inputs(series(spark, 500)).drop("valor_lag1").withColumn("valor_lag1", F.lit(1.0))
     # Made-up traffic that tells the reading, missing for the first 100 hours.
