@@ -230,3 +230,12 @@ def test_error_ranges_keep_the_order_of_errors(spark):
     rows = spark.createDataFrame([(e,) for e in errors], "error double").select("error", summaries.error_range(F.col("error")).alias("n"))
     numbers = [r["n"] for r in rows.orderBy("error").collect()]
     assert numbers == sorted(numbers) and len(set(numbers)) >= 7
+
+
+def test_the_header_time_of_a_traffic_document_is_read_once(spark):
+    rows = [("20250701_010000", "01/07/2025 00:05:00", n) for n in range(5)] + [
+        ("20250701_010000", "01/07/2025 01:05:00", 1), ("20250701_020000", None, 1)]
+    hours = landing.covered_hours(spark.createDataFrame(rows, "snapshot string, fecha_hora string, idelem long"))
+    got = {r[0]: (r[1], r[2]) for r in hours.collect()}
+    assert got == {"20250701_010000": (dt.datetime(2025, 7, 1, 0), dt.datetime(2025, 7, 1, 1)), "20250701_020000": (None, None)}
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
