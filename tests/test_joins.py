@@ -158,3 +158,13 @@ def test_cleaned_readings_meet_pairs_without_a_shuffle(spark, capsys):
         assert joined.count() == 2 and not shuffles(joined, capsys)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+def test_header_times_are_not_parsed_for_every_reading(spark, capsys):
+    readings = spark.createDataFrame([
+        traffic_row("20250701_010500", "01/07/2025 01:10:00", 5, "9"), traffic_row("20250701_020500", "01/07/2025 02:10:00", 5, "4"),
+        traffic_row("20250701_020500", "no time", 5, "1")], TRAFFIC_READINGS)
+    sums = ingest.document_sums(readings, since=H(2))
+    assert [(r["fecha"], r["sum_intensidad"]) for r in sums.collect()] == [(H(2), 4.0)]
+    sums.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "RLIKE" in line and "fecha_hora" in line]
