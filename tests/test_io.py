@@ -117,6 +117,12 @@ def test_publishing_replaces_whole_tables_and_single_slices(spark, folder):
     assert publish_slices(rows.where("n = 3"), f"{folder}/slices", "stamp", ["b"]).count() == 2
 
 
+def test_a_slice_is_not_scattered_over_the_files_of_all_tasks(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).select(F.concat(F.lit("s"), F.col("id") % 5).alias("stamp"), "id")
+    assert publish_slices(rows, f"{tmp_path}/slices", "stamp", [f"s{k}" for k in range(5)]).count() == 400
+    assert len(list(tmp_path.glob("slices/stamp=*/*.parquet"))) == 5
+
+
 def test_append_predictions_creates_the_table_and_keeps_copies(spark, folder):
     target = f"{folder}/predictions"
     empty = spark.createDataFrame([], FORECAST_LOG)
